@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 
 from relwright.functions.dates import month_text_unrecognised, normalize_pub_date
 from relwright.operators.relational import dense_ids, keep_first, with_placeholder
-from relwright.session import job_dir
-from relwright.sources.tables import overwrite, read_table
+from relwright.session import checkpoint_dir, job_dir
+from relwright.sources.tables import overwrite, read_table, spread
 from relwright.sources.xml import element_text, first_text, parse_records, whole_number
 
 PLACEHOLDER_ISSN = "0000-0000"
@@ -34,7 +34,7 @@ def parsed_records(raw: DataFrame) -> DataFrame:
 
     Parsed columns are null when the record is not well-formed.
     """
-    p = parse_records(raw.select("file_name", "record_no", "received_at", "xml"))
+    p = parse_records(spread(raw.select("file_name", "record_no", "received_at", "xml")))
     rec = F.col("rec")
     d = rec["PubDetails"]
     j = d["Journal"]
@@ -245,7 +245,10 @@ class Normalised:
 
     def __init__(self, raw: DataFrame):
         self.records = parsed_records(raw)
-        self.kept = kept_records(self.records)
+        # Parsing is the costly step: parse and choose the kept records once, then
+        # cut the lineage so every table derived below reads the checkpoint.
+        checkpoint_dir(raw.sparkSession)
+        self.kept = kept_records(self.records).checkpoint(eager=True)
         self._occ = None
         self._authors = None
 
