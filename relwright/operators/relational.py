@@ -9,11 +9,6 @@ from pyspark.sql import functions as F
 
 from relwright.session import checkpoint_dir
 
-# Largest number of rows of a derived lookup table that is broadcast; larger ones are joined
-# with a shuffle.
-BROADCAST_ROWS = 2_000_000
-
-
 def _cols(names: Sequence[str | Column]) -> list[Column]:
     return [F.col(n) if isinstance(n, str) else n for n in names]
 
@@ -30,9 +25,13 @@ def keep_first(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Data
 
 
 def join_lookup(big: DataFrame, small: DataFrame, on, how: str = "inner") -> DataFrame:
-    """Join a derived lookup table, broadcasting it only when its row count is small."""
-    if small.count() <= BROADCAST_ROWS:
-        small = F.broadcast(small)
+    """Join a lookup table whose size is only known at run time.
+
+    No broadcast hint: adaptive execution measures the lookup side once its stage has
+    run and switches to a broadcast join only when it is under
+    ``spark.sql.adaptive.autoBroadcastJoinThreshold``; otherwise the shuffle join
+    stays, with skewed partitions split.
+    """
     return big.join(small, on, how)
 
 
@@ -88,5 +87,7 @@ def with_placeholder(dim: DataFrame, key: str, placeholder: dict) -> DataFrame:
     """The dimension rows plus one placeholder member; a row already holding the
     placeholder key is replaced by the placeholder as given."""
     spark = dim.sparkSession
-    member = spark.createDataFrame([tuple(placeholder[c] for c in dim.columns)], dim.schema)
+    member = spark.range(1).select(
+        *[F.lit(placeholder[f.name]).cast(f.dataType).alias(f.name) for f in dim.schema.fields]
+    )
     return dim.filter(F.col(key) != F.lit(placeholder[key])).unionByName(member)

@@ -152,3 +152,37 @@ def run_guarded_price_adjustment(spark, base):
 def run_price_change_journal(spark, base):
     _, journal = _adjust(spark, base)
     return journal
+
+
+# Reference SQL (DuckDB dialect) for the price jobs.
+
+STAND_IN_REQUESTS_SQL = """
+SELECT track_id, MIN(invoice_line_id) AS invoice_line_id,
+       CASE WHEN track_id % 2 = 0 THEN -0.50 ELSE 1.00 END::DECIMAL(10,2) AS amount
+FROM invoice_lines WHERE track_id IS NOT NULL GROUP BY track_id
+"""
+
+KEYED_PRICE_INCREMENT_SQL = f"""
+SELECT t.track_id, CAST(t.unit_price + COALESCE(r.amount, 0) AS DECIMAL(10,2)) AS unit_price,
+       r.track_id IS NOT NULL AS matched
+FROM tracks t LEFT JOIN ({STAND_IN_REQUESTS_SQL}) r ON t.track_id = r.track_id
+"""
+
+GUARDED_PRICE_ADJUSTMENT_SQL = f"""
+WITH r AS ({STAND_IN_REQUESTS_SQL}),
+l AS (SELECT invoice_line_id, MIN(unit_price) AS price FROM invoice_lines GROUP BY invoice_line_id),
+j AS (SELECT r.*, t.unit_price AS tp, l.price AS lp,
+             CASE WHEN t.track_id IS NULL THEN 'track_unknown'
+                  WHEN l.invoice_line_id IS NULL THEN 'line_unknown'
+                  WHEN t.unit_price + r.amount < 0 OR l.price + r.amount < 0 THEN 'negative_price' END AS reason
+      FROM r LEFT JOIN tracks t ON r.track_id = t.track_id LEFT JOIN l ON r.invoice_line_id = l.invoice_line_id)
+SELECT track_id, invoice_line_id, amount, reason IS NULL AS accepted, reason,
+       CAST(CASE WHEN reason IS NULL THEN tp + amount ELSE tp END AS DECIMAL(10,2)) AS new_track_price,
+       CAST(CASE WHEN reason IS NULL THEN lp + amount ELSE lp END AS DECIMAL(10,2)) AS new_line_price
+FROM j
+"""
+
+PRICE_CHANGE_JOURNAL_SQL = f"""
+SELECT ROW_NUMBER() OVER (ORDER BY track_id) AS change_id, track_id, amount, DATE '2027-01-01' AS change_date
+FROM ({GUARDED_PRICE_ADJUSTMENT_SQL}) WHERE accepted
+"""

@@ -345,3 +345,107 @@ def run_longest_playlists(spark, base):
 
 def run_multi_genre_artists(spark, base):
     return multi_genre_artists(*_t(spark, base, "artists", "albums", "tracks"))
+
+
+# Reference SQL (DuckDB dialect) for the store queries, used to test the jobs above.
+
+DISTINCT_LINES_SQL = "SELECT DISTINCT invoice_line_id, invoice_id, track_id, unit_price, quantity FROM invoice_lines"
+
+INVOICE_TOTALS_SQL = f"""
+SELECT invoice_id, CAST(SUM(unit_price * quantity) AS DECIMAL(20,2)) AS total,
+       CAST(SUM(quantity) AS BIGINT) AS quantity
+FROM ({DISTINCT_LINES_SQL}) GROUP BY invoice_id
+"""
+
+TRIMMED_MEAN_LINE_AMOUNT_SQL = f"""
+WITH v AS (SELECT CAST(unit_price * 100 AS BIGINT) * quantity AS c FROM ({DISTINCT_LINES_SQL})),
+r AS (SELECT c, ROW_NUMBER() OVER (ORDER BY c) AS rn, COUNT(*) OVER () AS n FROM v),
+k AS (SELECT SUM(c)::HUGEINT AS s, COUNT(*)::HUGEINT AS m FROM r
+      WHERE rn > FLOOR(n * 0.1) AND rn <= n - FLOOR(n * 0.1))
+SELECT CAST(CAST(CASE WHEN 2 * (s % m) > m OR (2 * (s % m) = m AND (s // m) % 2 = 1)
+                 THEN s // m + 1 ELSE s // m END AS DECIMAL(20,0)) * 0.01 AS DECIMAL(20,2)) AS trimmed_mean
+FROM k
+"""
+
+MEAN_TOTAL_BY_QUANTITY_SQL = f"""
+SELECT quantity, AVG(total)::DOUBLE AS mean_total FROM ({INVOICE_TOTALS_SQL}) GROUP BY quantity
+"""
+
+LARGE_INVOICES_SQL = f"SELECT invoice_id, quantity FROM ({INVOICE_TOTALS_SQL}) WHERE quantity > 10"
+
+APPLY_BULK_DISCOUNT_SQL = f"""
+SELECT i.invoice_id, i.total,
+       CASE WHEN l.invoice_id IS NOT NULL THEN CAST(ROUND(i.total * 0.9, 2) AS DECIMAL(10,2))
+            ELSE i.total END AS disc_price
+FROM invoices i LEFT JOIN ({LARGE_INVOICES_SQL}) l ON i.invoice_id = l.invoice_id
+"""
+
+INVOICE_LINE_VIOLATIONS_SQL = """
+WITH l AS (SELECT invoice_line_id, COUNT(*) AS n, MIN(invoice_id) AS invoice_id, MIN(track_id) AS track_id,
+                  MIN(quantity) AS quantity FROM invoice_lines GROUP BY invoice_line_id)
+SELECT invoice_line_id, 'duplicate_key' AS rule FROM l WHERE n > 1
+UNION ALL SELECT invoice_line_id, 'invoice_missing' FROM l WHERE invoice_id IS NULL
+UNION ALL SELECT invoice_line_id, 'invoice_unknown' FROM l
+  WHERE invoice_id IS NOT NULL AND invoice_id NOT IN (SELECT invoice_id FROM invoices)
+UNION ALL SELECT invoice_line_id, 'track_missing' FROM l WHERE track_id IS NULL
+UNION ALL SELECT invoice_line_id, 'track_unknown' FROM l
+  WHERE track_id IS NOT NULL AND track_id NOT IN (SELECT track_id FROM tracks)
+UNION ALL SELECT invoice_line_id, 'quantity_not_positive' FROM l WHERE quantity <= 0
+"""
+
+BUYERS_IN_COUNTRIES_SQL = """
+SELECT DISTINCT last_name, city, state, country FROM customers c
+WHERE country IN ('Brazil', 'Canada') AND EXISTS (SELECT 1 FROM invoices i WHERE i.customer_id = c.customer_id)
+"""
+
+TRACKS_PER_ALBUM_SQL = """
+SELECT a.title, COUNT(*) AS tracks FROM tracks t JOIN albums a ON t.album_id = a.album_id GROUP BY a.title
+"""
+
+TRACKS_PER_GENRE_SQL = """
+SELECT genre_id, COUNT(*) AS tracks FROM tracks WHERE genre_id IS NOT NULL
+GROUP BY genre_id HAVING COUNT(*) >= 5 ORDER BY tracks DESC, genre_id
+"""
+
+AVERAGE_TENURE_SQL = """
+WITH h AS (SELECT customer_id, MIN(invoice_date) AS hired FROM invoices
+           WHERE customer_id IS NOT NULL GROUP BY customer_id)
+SELECT CAST(ROUND(AVG(CAST(12 * (2027 - year(hired)) + (1 - month(hired)) AS DECIMAL(18,0)))) AS BIGINT)
+       AS avg_months FROM h
+"""
+
+BUYERS_PER_STATE_SQL = """
+SELECT state, COUNT(DISTINCT customer_id) AS buyers FROM customers c
+WHERE country = 'Brazil' AND EXISTS (SELECT 1 FROM invoices i WHERE i.customer_id = c.customer_id)
+GROUP BY state ORDER BY state NULLS FIRST
+"""
+
+CUSTOMERS_WITHOUT_INVOICES_SQL = """
+SELECT COUNT(*) AS customers FROM customers c
+WHERE NOT EXISTS (SELECT 1 FROM invoices i WHERE i.customer_id = c.customer_id)
+"""
+
+ALBUMS_WITH_WORD_SQL = "SELECT COUNT(*) AS albums FROM albums WHERE title ILIKE '%symphony%'"
+
+ARTIST_TRACKS_SQL = """
+SELECT ar.name, t.milliseconds, t.genre_id FROM tracks t
+JOIN albums al ON t.album_id = al.album_id JOIN artists ar ON al.artist_id = ar.artist_id
+"""
+
+HOURS_PER_ARTIST_SQL = f"""
+SELECT name, CAST(CAST((SUM(milliseconds) + 18000) // 36000 AS DECIMAL(20,0)) * 0.01 AS DECIMAL(20,2)) AS hours
+FROM ({ARTIST_TRACKS_SQL}) GROUP BY name
+"""
+
+LONGEST_PLAYLISTS_SQL = """
+WITH p AS (SELECT DISTINCT playlist_id, track_id FROM playlist_tracks),
+tot AS (SELECT p.playlist_id, SUM(t.milliseconds) AS total FROM p JOIN tracks t ON p.track_id = t.track_id
+        GROUP BY p.playlist_id HAVING SUM(t.milliseconds) > 0)
+SELECT playlist_id, CAST(total // 3600000 AS BIGINT) AS hours, CAST((total % 3600000) // 60000 AS BIGINT) AS minutes
+FROM tot WHERE total = (SELECT MAX(total) FROM tot)
+"""
+
+MULTI_GENRE_ARTISTS_SQL = f"""
+SELECT name AS artist, COUNT(DISTINCT genre_id) AS genres FROM ({ARTIST_TRACKS_SQL})
+WHERE genre_id IS NOT NULL GROUP BY name HAVING COUNT(DISTINCT genre_id) > 3
+"""
