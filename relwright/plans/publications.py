@@ -350,3 +350,67 @@ def run_extract_authorships(spark: SparkSession, base: str) -> DataFrame:
 
 def run_load_publications(spark: SparkSession, base: str) -> DataFrame:
     return load_publications(_raw(spark, base), job_dir(spark, "publications"))
+
+
+def coauthor_components(authors: DataFrame, authorships: DataFrame) -> DataFrame:
+    """Authors grouped into connected components of the co-authorship graph."""
+    from relwright.operators.graph import connected_components
+
+    return connected_components(authors.select("aid"), authorships.select("aid", "pmid"), "aid", "pmid")
+
+
+def run_coauthor_components(spark: SparkSession, base: str) -> DataFrame:
+    n = Normalised(_raw(spark, base))
+    return coauthor_components(n.authors(), n.authorships())
+
+
+def load_publications_incremental(raw: DataFrame, out_dir: str, files_per_step: int = 1) -> DataFrame:
+    """Load the raw table file by file, in order of each file's earliest received_at
+    (ties by file_name), resuming after a stop.
+
+    State lives under ``out_dir``: the kept records and the quarantine as versioned
+    tables, and ``_done``, the finished files with their step number. A step merges the
+    next unfinished files into the kept records (first record per pmid by arrival
+    order), writes the new state version, then records its files as done; a rerun of a
+    step rewrites the same version. Files already done are skipped, so offering one
+    again changes nothing. The five tables are then written from the final state, and
+    ids are computed over it, so they equal a full load.
+    """
+    from relwright.streaming.state import VersionedTable
+
+    spark = raw.sparkSession
+    done_path = os.path.join(out_dir, "_done")
+    from relwright.sources.tables import read_or_empty
+
+    done = read_or_empty(spark, done_path, "file_name string, step long")
+    order = raw.groupBy("file_name").agg(F.min("received_at").alias("first_at"))
+    pending = order.join(done, "file_name", "left_anti").orderBy("first_at", "file_name")
+    names = [r.file_name for r in pending.select("file_name").collect()]
+    last = done.agg(F.max("step")).first()[0] or 0
+    empty_records = parsed_records(raw.limit(0))
+    kept_t = VersionedTable(os.path.join(out_dir, "_kept"), kept_records(empty_records).schema)
+    q_t = VersionedTable(os.path.join(out_dir, "_quarantine"), quarantine(empty_records).schema)
+    for i in range(0, len(names), files_per_step):
+        step = last + 1 + i // files_per_step
+        files = names[i:i + files_per_step]
+        records = parsed_records(raw.filter(F.col("file_name").isin(files)))
+        merged = keep_first(kept_t.read(spark, step).unionByName(kept_records(records)), ["pmid"], ARRIVAL_ORDER)
+        kept_t.write(merged, step)
+        q_t.write(q_t.read(spark, step).unionByName(quarantine(records)).dropDuplicates(RECORD_KEY), step)
+        spark.createDataFrame([(f, step) for f in files], "file_name string, step long").write.mode(
+            "append"
+        ).parquet(done_path)
+    kept = kept_t.read(spark)
+    overwrite(q_t.read(spark), os.path.join(out_dir, "quarantine"))
+    occ = author_occurrences(kept)
+    overwrite(extract_journals(kept), os.path.join(out_dir, "journals"))
+    authors = overwrite(extract_authors(occ), os.path.join(out_dir, "authors"))
+    overwrite(extract_articles(kept), os.path.join(out_dir, "articles"))
+    overwrite(extract_authorships(kept, occ, authors), os.path.join(out_dir, "authorships"))
+    return written_summary(spark, out_dir)
+
+
+def run_load_publications_incremental(spark: SparkSession, base: str) -> DataFrame:
+    from relwright.session import fresh_dir
+
+    return load_publications_incremental(_raw(spark, base), fresh_dir(spark, "publications_incremental"))
