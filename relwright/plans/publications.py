@@ -80,6 +80,35 @@ def kept_records(records: DataFrame) -> DataFrame:
     return keep_first(usable(records), ["pmid"], ARRIVAL_ORDER)
 
 
+def kept_and_quarantined(records: DataFrame) -> DataFrame:
+    """Kept records and quarantined records in one pass over the parsed records.
+
+    Usable records are grouped by pmid and unusable ones by (file_name, record_no); a
+    single ``min_by`` aggregate picks the first row of each group, so the text is parsed
+    once for both outputs. ``reason`` is null for kept rows.
+    """
+    ok = F.col("well_formed") & F.col("pmid").isNotNull()
+    reason = F.when(~F.col("well_formed"), F.lit("malformed")).otherwise(F.lit("pmid_missing"))
+    def key_of(pmid, file_name, record_no):
+        return F.struct(pmid.alias("k_pmid"), file_name.alias("k_file"), record_no.alias("k_record"))
+
+    key = F.when(ok, key_of(F.col("pmid"), F.lit(None).cast("string"), F.lit(None).cast("int"))).otherwise(
+        key_of(F.lit(None).cast("bigint"), F.col("file_name"), F.col("record_no"))
+    )
+    tagged = records.withColumn("reason", F.when(~ok, reason)).withColumn("_key", key)
+    rest = [c for c in tagged.columns if c != "_key"]
+    picked = F.min_by(F.struct(*rest), F.struct(*[F.col(c) for c in ARRIVAL_ORDER]))
+    return tagged.groupBy("_key").agg(picked.alias("_r")).select("_r.*")
+
+
+def kept_from(staged: DataFrame) -> DataFrame:
+    return staged.filter(F.col("reason").isNull()).drop("reason")
+
+
+def quarantine_from(staged: DataFrame) -> DataFrame:
+    return staged.filter(F.col("reason").isNotNull()).select(*RECORD_KEY, "reason")
+
+
 def parse_article_xml(raw: DataFrame) -> DataFrame:
     """One row per distinct (file_name, record_no): main fields and well-formedness."""
     r = parsed_records(raw).dropDuplicates(RECORD_KEY)
@@ -248,7 +277,8 @@ class Normalised:
         # Parsing is the costly step: parse and choose the kept records once, then
         # cut the lineage so every table derived below reads the checkpoint.
         checkpoint_dir(raw.sparkSession)
-        self.kept = kept_records(self.records).checkpoint(eager=True)
+        self.staged = kept_and_quarantined(self.records).checkpoint(eager=True)
+        self.kept = kept_from(self.staged)
         self._occ = None
         self._authors = None
 
@@ -273,7 +303,7 @@ class Normalised:
         return extract_authorships(self.kept, self.occurrences, self.authors())
 
     def quarantine(self) -> DataFrame:
-        return quarantine(self.records)
+        return quarantine_from(self.staged)
 
 
 PUBLICATION_TABLES = ["journals", "authors", "articles", "authorships", "quarantine"]
@@ -287,9 +317,9 @@ def load_publications(raw: DataFrame, out_dir: str) -> DataFrame:
     every table reads the staged, already-deduplicated records.
     """
     spark = raw.sparkSession
-    records = parsed_records(raw)
-    overwrite(quarantine(records), os.path.join(out_dir, "quarantine"))
-    kept = overwrite(kept_records(records), os.path.join(out_dir, "_kept"))
+    staged = overwrite(kept_and_quarantined(parsed_records(raw)), os.path.join(out_dir, "_staged"))
+    overwrite(quarantine_from(staged), os.path.join(out_dir, "quarantine"))
+    kept = kept_from(staged)
     occ = author_occurrences(kept)
     overwrite(extract_journals(kept), os.path.join(out_dir, "journals"))
     authors = overwrite(extract_authors(occ), os.path.join(out_dir, "authors"))

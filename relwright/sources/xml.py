@@ -83,8 +83,15 @@ XML_OPTIONS = {
 
 
 def parse_records(records: DataFrame, xml_col: str = "xml", out: str = "rec") -> DataFrame:
-    """Add the parsed record struct ``out`` next to the raw columns, parsing each text once."""
-    return records.withColumn(out, F.from_xml(F.col(xml_col), ARTICLE_SCHEMA, XML_OPTIONS))
+    """Add the parsed record struct ``out`` next to the raw columns, parsing each text once.
+
+    The parse sits inside a one-element ``explode``: the optimizer pushes filters
+    through plain projections, which would copy the parse into every filter on a
+    parsed field, but it does not push them below a generator that produces the
+    filtered column.
+    """
+    parsed = F.from_xml(F.col(xml_col), ARTICLE_SCHEMA, XML_OPTIONS)
+    return records.select("*", F.explode(F.array(parsed)).alias(out))
 
 
 def scan_xml_files(spark: SparkSession, paths: str | list[str], row_tag: str = "Article") -> DataFrame:
