@@ -94,3 +94,22 @@ def grain_of(month_code: Column) -> Column:
 def months_between_calendar(start: Column, end: Column) -> Column:
     """Whole calendar months from ``start`` to ``end``, ignoring the day of the month."""
     return (F.year(end) - F.year(start)) * 12 + (F.month(end) - F.month(start))
+
+
+MICROS_PER_DAY = 86_400_000_000
+
+
+def utc_date(ts: Column) -> Column:
+    """The UTC calendar date of a timestamp, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(MICROS_PER_DAY)).cast("int"))
+
+
+def utc_timestamp(at) -> Column:
+    """A timestamp literal for a datetime taken as UTC when it carries no zone."""
+    import datetime as dt
+
+    if at.tzinfo is None:
+        at = at.replace(tzinfo=dt.timezone.utc)
+    epoch = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
+    micros = (at - epoch) // dt.timedelta(microseconds=1)
+    return F.timestamp_micros(F.lit(micros))

@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from relwright.functions.dates import months_between_calendar
+from relwright.functions.dates import months_between_calendar, utc_date
 from relwright.operators.relational import join_lookup
 from relwright.operators.stats import approx_trimmed_mean, round_ratio_half_up, trimmed_mean_cents
 from relwright.session import job_dir
@@ -164,7 +164,7 @@ def average_tenure(invoices: DataFrame, as_of: dt.date = dt.date(2027, 1, 1)) ->
         .groupBy("customer_id")
         .agg(F.min("invoice_date").alias("hired"))
     )
-    months = months_between_calendar(F.to_date("hired"), F.lit(as_of))
+    months = months_between_calendar(utc_date(F.col("hired")), F.lit(as_of))
     return hires.agg(
         F.sum(months.cast("decimal(38,0)")).alias("_s"), F.count(F.lit(1)).alias("_n")
     ).select(
