@@ -92,12 +92,18 @@ def time_dimension(articles: DataFrame) -> DataFrame:
     )
 
 
-def journal_fact(fact: DataFrame) -> DataFrame:
-    """The warehouse fact at all grains, with a dense jfid in (issn, year, month) order."""
+def journal_fact(fact: DataFrame, dense: bool = False) -> DataFrame:
+    """The warehouse fact at all grains with a surrogate key ``jfid``.
+
+    jfid is unique per row; it is taken from the task and row position, which needs no
+    extra pass. ``dense=True`` numbers rows 1..n in (issn, year, month) order instead.
+    """
     grains = all_grains(fact).withColumn("tid", time_id(F.col("year"), F.col("month")))
-    return dense_ids(grains, CELL, "jfid").select(
-        "jfid", "issn", "tid", "year", "month", "num_articles", "num_authors"
-    )
+    if dense:
+        keyed = dense_ids(grains, CELL, "jfid")
+    else:
+        keyed = grains.withColumn("jfid", F.monotonically_increasing_id())
+    return keyed.select("jfid", "issn", "tid", "year", "month", "num_articles", "num_authors")
 
 
 def build_warehouse(articles: DataFrame, authorships: DataFrame, out_dir: str) -> DataFrame:

@@ -66,6 +66,8 @@ def spread(df: DataFrame) -> DataFrame:
     Large inputs already arrive in many splits and are returned unchanged; a small
     table stored as one file is split so CPU-heavy parsing uses every core.
     """
+    if df.isStreaming:
+        return df
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < cores:
         return df.repartition(cores)

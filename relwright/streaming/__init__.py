@@ -1,8 +1,9 @@
 """Structured Streaming versions of the incremental jobs.
 
-Every job runs ``foreachBatch`` over a file stream and keeps its state as versioned
-Parquet tables: batch ``i`` reads the newest finished version before ``i`` and writes
-version ``i``. A batch that is rerun after a failure rewrites the same version from the
-same inputs, and the stream's checkpoint makes a restart resume after the last
-committed batch, so nothing is lost or counted twice.
+Per-key state that Spark can keep lives in the streaming state store: streaming
+``dropDuplicates`` and ``groupBy`` aggregations in update mode, restored from the
+query's checkpoint after a restart. What a sink receives is appended to a change log,
+one folder per micro-batch (rewritten when a batch is rerun), and the current table is
+the newest row per key. So each batch writes only the rows it changes, and a stopped
+stream resumes after the last committed batch without loss or double counting.
 """

@@ -1,8 +1,8 @@
 """Streaming jobs: articles, monthly fact, invoice totals, link judgement and tag index.
 
-Each ``*_handler`` returns the ``foreachBatch`` function for a state folder; each
+Each ``*_query`` or ``*_handler`` is the streaming part for a state folder; each
 ``stream_*`` runner streams one table of a folder to the end and returns the result.
-Batch results do not depend on how the input was cut into batches.
+Results do not depend on how the input is cut into batches.
 """
 
 from __future__ import annotations
@@ -13,70 +13,78 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from relwright.operators.relational import keep_first
 from relwright.plans import catalogue as C
 from relwright.plans import publications as P
 from relwright.plans import tags as TG
 from relwright.plans import warehouse as W
+from relwright.plans.store import line_amount
 from relwright.session import checkpoint_dir, fresh_dir
 from relwright.sources.tables import read_table
-from relwright.streaming.state import VersionedTable, file_stream, run_to_end
+from relwright.streaming.state import ChangeLog, file_stream, run_to_end
 
+RAW_SCHEMA = "file_name string, record_no int, received_at timestamp, xml string"
 
-def _schema_of(df: DataFrame) -> T.StructType:
-    return df.schema
 
+def _source(spark: SparkSession, folder: str, file_glob: str, files_per_batch: int | None) -> DataFrame:
+    """A file stream over ``folder``, with the schema of the files already there."""
+    schema = spark.read.option("pathGlobFilter", file_glob).parquet(folder).schema
+    return file_stream(spark, folder, file_glob, schema, files_per_batch)
 
-# Articles: keep the first usable record per pmid.
 
-def _kept_schema(spark: SparkSession) -> T.StructType:
-    empty = spark.createDataFrame([], "file_name string, record_no int, received_at timestamp, xml string")
-    return P.kept_records(P.parsed_records(empty)).schema
+# Records: the first usable record per pmid and the quarantine, in the state store.
 
+def _staged_schema(spark: SparkSession) -> T.StructType:
+    empty = spark.createDataFrame([], RAW_SCHEMA)
+    return P.kept_and_quarantined(P.parsed_records(empty)).schema
 
-def articles_handler(state_dir: str):
-    """Upsert a batch of raw records into the kept-record state, first record winning."""
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        kept_t = VersionedTable(os.path.join(state_dir, "kept"), _kept_schema(spark))
-        records = P.parsed_records(batch)
-        quarantine = P.quarantine(records)
-        q_t = VersionedTable(os.path.join(state_dir, "quarantine"), quarantine.schema)
-        old_q = q_t.read(spark, before=batch_id)
-        q_t.write(old_q.unionByName(quarantine).dropDuplicates(P.RECORD_KEY), batch_id)
-        old = kept_t.read(spark, before=batch_id)
-        merged = keep_first(old.unionByName(P.kept_records(records)), ["pmid"], P.ARRIVAL_ORDER)
-        kept_t.write(merged, batch_id)
+def _record_key(df: DataFrame) -> DataFrame:
+    """One key column for kept (pmid) and quarantined ((file_name, record_no)) rows."""
+    key = F.when(F.col("reason").isNull(), F.col("pmid").cast("string")).otherwise(
+        F.concat_ws("\u0000", F.col("file_name"), F.col("record_no").cast("string"))
+    )
+    return df.withColumn("record_key", key)
 
-    return handle
+
+def records_log(spark: SparkSession, state_dir: str) -> ChangeLog:
+    schema = T.StructType([T.StructField("record_key", T.StringType())] + _staged_schema(spark).fields)
+    return ChangeLog(os.path.join(state_dir, "records"), schema, ["record_key"])
+
+
+def staged_records(stream: DataFrame) -> DataFrame:
+    """Streaming aggregate: per pmid the first usable record, per (file, record) the
+    quarantined one; update mode emits only the groups a batch changed."""
+    return P.kept_and_quarantined(P.parsed_records(stream))
 
 
-def stream_article_records(spark: SparkSession, folder: str, state_dir: str, files_per_batch=None) -> DataFrame:
-    raw_schema = read_table(spark, folder, "article_xml").schema
-    stream = file_stream(spark, folder, "article_xml.parquet", raw_schema, files_per_batch)
-    run_to_end(stream, articles_handler(state_dir), os.path.join(state_dir, "_stream"))
-    kept = VersionedTable(os.path.join(state_dir, "kept"), _kept_schema(spark)).read(spark)
-    return P.extract_articles(kept)
+def stream_article_records(spark: SparkSession, folder: str, state_dir: str, files_per_batch=None,
+                           file_glob: str = "article_xml.parquet") -> DataFrame:
+    stream = _source(spark, folder, file_glob, files_per_batch)
+    log = records_log(spark, state_dir)
 
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        log.append(_record_key(batch), batch_id)
 
-# Monthly fact: update only the cells whose articles changed.
+    run_to_end(staged_records(stream), sink, os.path.join(state_dir, "_stream"), "update")
+    return P.extract_articles(P.kept_from(log.current(spark).drop("record_key")))
+
+
+# Monthly fact: only the cells whose articles changed are recomputed and logged.
 
 FACT_SCHEMA = T.StructType([
     T.StructField("issn", T.StringType()), T.StructField("year", T.IntegerType()),
     T.StructField("month", T.IntegerType()), T.StructField("num_articles", T.LongType()),
-    T.StructField("num_authors", T.LongType()),
+    T.StructField("num_authors", T.LongType()), T.StructField("deleted", T.BooleanType()),
 ])
 
 
 def _cells(kept: DataFrame) -> DataFrame:
-    a = P.extract_articles(kept)
-    return a.select("pmid", F.col("journal").alias("issn"), "year", "month")
+    return P.extract_articles(kept).select("pmid", F.col("journal").alias("issn"), "year", "month")
 
 
 def _cell_counts(kept: DataFrame) -> DataFrame:
-    """Fact rows for the given kept records; authors are told apart by name, which is
-    what their ids stand for."""
+    """Fact rows for the given kept records; authors are told apart by (last, fore)
+    name, which is what an author id stands for."""
     cells = _cells(kept)
     n_articles = cells.groupBy(*W.CELL).agg(F.count(F.lit(1)).alias("num_articles"))
     names = P.author_occurrences(kept).select("pmid", "last_name", "fore_name")
@@ -90,77 +98,71 @@ def _cell_counts(kept: DataFrame) -> DataFrame:
     )
 
 
-def monthly_fact_handler(state_dir: str):
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        kept_t = VersionedTable(os.path.join(state_dir, "kept"), _kept_schema(spark))
-        fact_t = VersionedTable(os.path.join(state_dir, "fact"), FACT_SCHEMA)
-        old = kept_t.read(spark, before=batch_id)
-        merged = keep_first(old.unionByName(P.kept_records(P.parsed_records(batch))), ["pmid"], P.ARRIVAL_ORDER)
+def monthly_fact_sink(state_dir: str):
+    """foreachBatch sink for ``staged_records``: log the changed records, then rewrite
+    the fact rows of every cell an article left or entered."""
+
+    def handle(changed: DataFrame, batch_id: int) -> None:
+        spark = changed.sparkSession
+        log = records_log(spark, state_dir)
+        facts = ChangeLog(os.path.join(state_dir, "fact"), FACT_SCHEMA, W.CELL)
         checkpoint_dir(spark)
-        merged = merged.checkpoint(eager=True)
-        key = ["pmid", *P.ARRIVAL_ORDER]
-        changed = merged.select(*key).join(old.select(*key), key, "left_anti").select("pmid")
-        old_cells = _cells(old).join(changed, "pmid", "left_semi").select(*W.CELL)
-        new_cells = _cells(merged).join(changed, "pmid", "left_semi").select(*W.CELL)
-        touched = old_cells.unionByName(new_cells).distinct()
-        in_touched = _cells(merged).join(touched, W.CELL, "left_semi").select("pmid")
-        recomputed = _cell_counts(merged.join(in_touched, "pmid", "left_semi"))
-        kept_fact = fact_t.read(spark, before=batch_id).join(touched, W.CELL, "left_anti")
-        fact_t.write(kept_fact.unionByName(recomputed), batch_id)
-        kept_t.write(merged, batch_id)
+        changed_kept = P.kept_from(changed).checkpoint(eager=True)
+        before = P.kept_from(log.current(spark, before=batch_id).drop("record_key"))
+        moved = changed_kept.select("pmid")
+        touched = (
+            _cells(before.join(moved, "pmid", "left_semi")).select(*W.CELL)
+            .unionByName(_cells(changed_kept).select(*W.CELL))
+            .distinct()
+        )
+        log.append(_record_key(changed), batch_id)
+        now = P.kept_from(log.current(spark, before=batch_id + 1).drop("record_key"))
+        members = _cells(now).join(touched, W.CELL, "left_semi").select("pmid")
+        counts = _cell_counts(now.join(members, "pmid", "left_semi")).withColumn("deleted", F.lit(False))
+        emptied = touched.join(counts.select(*W.CELL), W.CELL, "left_anti").select(
+            *W.CELL, F.lit(0).cast("bigint").alias("num_articles"),
+            F.lit(0).cast("bigint").alias("num_authors"), F.lit(True).alias("deleted"),
+        )
+        facts.append(counts.unionByName(emptied), batch_id)
 
     return handle
 
 
-def stream_monthly_fact(spark: SparkSession, folder: str, state_dir: str, files_per_batch=None) -> DataFrame:
-    raw_schema = read_table(spark, folder, "article_xml").schema
-    stream = file_stream(spark, folder, "article_xml.parquet", raw_schema, files_per_batch)
-    run_to_end(stream, monthly_fact_handler(state_dir), os.path.join(state_dir, "_stream"))
-    return VersionedTable(os.path.join(state_dir, "fact"), FACT_SCHEMA).read(spark)
+def stream_monthly_fact(spark: SparkSession, folder: str, state_dir: str, files_per_batch=None,
+                        file_glob: str = "article_xml.parquet") -> DataFrame:
+    stream = _source(spark, folder, file_glob, files_per_batch)
+    run_to_end(staged_records(stream), monthly_fact_sink(state_dir), os.path.join(state_dir, "_stream"), "update")
+    return ChangeLog(os.path.join(state_dir, "fact"), FACT_SCHEMA, W.CELL).current(spark)
 
 
-# Invoice totals: drop lines seen before, add the rest to their invoice.
+# Invoice totals: streaming dedupe and aggregation in the state store.
 
-SEEN_SCHEMA = T.StructType([T.StructField("invoice_line_id", T.LongType())])
 TOTALS_SCHEMA = T.StructType([
     T.StructField("invoice_id", T.LongType()), T.StructField("total", T.DecimalType(20, 2)),
     T.StructField("quantity", T.LongType()),
 ])
 
 
-def invoice_totals_handler(state_dir: str):
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        seen_t = VersionedTable(os.path.join(state_dir, "seen"), SEEN_SCHEMA)
-        tot_t = VersionedTable(os.path.join(state_dir, "totals"), TOTALS_SCHEMA)
-        seen = seen_t.read(spark, before=batch_id)
-        lines = batch.dropDuplicates(["invoice_line_id"]).join(seen, "invoice_line_id", "left_anti")
-        checkpoint_dir(spark)
-        lines = lines.checkpoint(eager=True)
-        from relwright.plans.store import invoice_totals
-
-        add = invoice_totals(lines)
-        old = tot_t.read(spark, before=batch_id)
-        merged = (
-            old.unionByName(add)
-            .groupBy("invoice_id")
-            .agg(F.sum("total").cast("decimal(20,2)").alias("total"), F.sum("quantity").alias("quantity"))
-        )
-        tot_t.write(merged, batch_id)
-        seen_t.write(seen.unionByName(lines.select("invoice_line_id")), batch_id)
-
-    return handle
+def invoice_totals_query(lines: DataFrame) -> DataFrame:
+    """Streaming totals: a line id seen before is dropped, the rest summed per invoice."""
+    return (
+        line_amount(lines)
+        .select("invoice_line_id", "invoice_id", "amount", "quantity")
+        .dropDuplicates(["invoice_line_id"])
+        .groupBy("invoice_id")
+        .agg(F.sum("amount").cast("decimal(20,2)").alias("total"), F.sum("quantity").cast("bigint").alias("quantity"))
+    )
 
 
-def stream_invoice_totals(spark: SparkSession, folder: str, state_dir: str, files_per_batch=None) -> DataFrame:
-    schema = read_table(spark, folder, "invoice_lines").schema
-    stream = file_stream(spark, folder, "invoice_lines.parquet", schema, files_per_batch)
-    run_to_end(stream, invoice_totals_handler(state_dir), os.path.join(state_dir, "_stream"))
-    return VersionedTable(os.path.join(state_dir, "totals"), TOTALS_SCHEMA).read(spark)
+def stream_invoice_totals(spark: SparkSession, folder: str, state_dir: str, files_per_batch=None,
+                          file_glob: str = "invoice_lines.parquet") -> DataFrame:
+    stream = _source(spark, folder, file_glob, files_per_batch)
+    log = ChangeLog(os.path.join(state_dir, "totals"), TOTALS_SCHEMA, ["invoice_id"])
+    run_to_end(invoice_totals_query(stream), log.append, os.path.join(state_dir, "_stream"), "update")
+    return log.current(spark)
 
 
-# Link judgement: accepted links are the state.
+# Link judgement: the accepted links (at most the cap per module) are the state.
 
 JUDGED_SCHEMA = T.StructType([
     T.StructField("link_seq", T.LongType()), T.StructField("amaid", T.LongType()),
@@ -169,26 +171,37 @@ JUDGED_SCHEMA = T.StructType([
 ])
 
 
-def link_handler(state_dir: str, authors: DataFrame, modules: DataFrame):
+LOG_SCHEMA = T.StructType([
+    T.StructField("id", T.LongType()), T.StructField("time", T.TimestampType()),
+    T.StructField("info", T.StringType()),
+])
+
+
+def link_sink(state_dir: str, authors: DataFrame, modules: DataFrame):
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        judged_t = VersionedTable(os.path.join(state_dir, "judged"), JUDGED_SCHEMA)
-        before = judged_t.read(spark, before=batch_id)
+        judged = ChangeLog(os.path.join(state_dir, "judged"), JUDGED_SCHEMA, ["link_seq"])
+        before = judged.current(spark, before=batch_id)
         accepted = before.filter("accepted").select(*C.LINK_COLUMNS)
         fresh = batch.select(*C.LINK_COLUMNS).join(before.select("link_seq"), "link_seq", "left_anti")
-        judged = C.judge_links(fresh, authors, modules, existing=accepted)
-        judged_t.write(before.unionByName(judged), batch_id)
+        out = C.judge_links(fresh, authors, modules, existing=accepted)
+        checkpoint_dir(spark)
+        out = out.checkpoint(eager=True)
+        judged.append(out, batch_id)
+        # Accepted links are at most the cap per module, so counting them is cheap.
+        log = ChangeLog(os.path.join(state_dir, "link_log"), LOG_SCHEMA, ["id"])
+        log.append(C.link_log(out, start_after=accepted.count()), batch_id)
 
     return handle
 
 
-def stream_link_inserts(spark: SparkSession, folder: str, state_dir: str, files_per_batch=None) -> DataFrame:
-    authors, modules = read_table(spark, folder, "course_authors"), read_table(spark, folder, "modules")
-    schema = read_table(spark, folder, "author_modules").schema
-    stream = file_stream(spark, folder, "author_modules.parquet", schema, files_per_batch)
-    run_to_end(stream, link_handler(state_dir, authors, modules), os.path.join(state_dir, "_stream"))
-    judged = VersionedTable(os.path.join(state_dir, "judged"), JUDGED_SCHEMA).read(spark)
-    return judged
+def stream_link_inserts(spark: SparkSession, folder: str, state_dir: str, files_per_batch=None,
+                        file_glob: str = "author_modules.parquet", tables: str | None = None) -> DataFrame:
+    tables = tables or folder
+    authors, modules = read_table(spark, tables, "course_authors"), read_table(spark, tables, "modules")
+    stream = _source(spark, folder, file_glob, files_per_batch)
+    run_to_end(stream, link_sink(state_dir, authors, modules), os.path.join(state_dir, "_stream"))
+    return ChangeLog(os.path.join(state_dir, "judged"), JUDGED_SCHEMA, ["link_seq"]).current(spark)
 
 
 # Tag index: entries are added once and never overwritten.
@@ -197,28 +210,27 @@ INDEX_SCHEMA = T.StructType([
     T.StructField("tag", T.StringType()), T.StructField("clean_name", T.StringType()),
     T.StructField("index_path", T.StringType()), T.StructField("source_path", T.StringType()),
 ])
+REJECT_SCHEMA = T.StructType([T.StructField("path", T.StringType()), T.StructField("reason", T.StringType())])
 
 
-def tag_handler(state_dir: str, root: str = TG.ROOT):
+def tag_sink(state_dir: str, root: str = TG.ROOT):
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        idx_t = VersionedTable(os.path.join(state_dir, "index"), INDEX_SCHEMA)
-        rej = TG.clean_object_names(batch).filter(F.col("reason").isNotNull()).select("path", "reason")
-        rej_t = VersionedTable(os.path.join(state_dir, "rejected"), rej.schema)
-        rej_t.write(rej_t.read(spark, before=batch_id).unionByName(rej).distinct(), batch_id)
-        old = idx_t.read(spark, before=batch_id)
+        index = ChangeLog(os.path.join(state_dir, "index"), INDEX_SCHEMA, ["tag", "clean_name"])
+        rejects = ChangeLog(os.path.join(state_dir, "rejected"), REJECT_SCHEMA, ["path"])
+        rejects.append(TG.clean_object_names(batch).filter(F.col("reason").isNotNull()), batch_id)
+        present = index.rows(spark, before=batch_id).select("tag", "clean_name")
         new = TG.tag_index(batch.select("path", "name", "modified_at"), root, order=["modified_at", "path"])
-        new = new.join(old.select("tag", "clean_name"), ["tag", "clean_name"], "left_anti")
-        idx_t.write(old.unionByName(new), batch_id)
+        index.append(new.join(present, ["tag", "clean_name"], "left_anti"), batch_id)
 
     return handle
 
 
-def stream_tagged_objects(spark: SparkSession, folder: str, state_dir: str, files_per_batch=None) -> DataFrame:
-    schema = read_table(spark, folder, "tagged_objects").schema
-    stream = file_stream(spark, folder, "tagged_objects.parquet", schema, files_per_batch)
-    run_to_end(stream, tag_handler(state_dir), os.path.join(state_dir, "_stream"))
-    return VersionedTable(os.path.join(state_dir, "index"), INDEX_SCHEMA).read(spark)
+def stream_tagged_objects(spark: SparkSession, folder: str, state_dir: str, files_per_batch=None,
+                          file_glob: str = "tagged_objects.parquet") -> DataFrame:
+    stream = _source(spark, folder, file_glob, files_per_batch)
+    run_to_end(stream, tag_sink(state_dir), os.path.join(state_dir, "_stream"))
+    return ChangeLog(os.path.join(state_dir, "index"), INDEX_SCHEMA, ["tag", "clean_name"]).current(spark)
 
 
 # Runners over a folder of tables, each with fresh state.

@@ -1,49 +1,57 @@
-"""Versioned Parquet state for micro-batch jobs."""
+"""Change-log tables and stream helpers for micro-batch jobs."""
 
 from __future__ import annotations
 
 import os
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from relwright.sources.tables import table_exists
 
+BATCH = "batch"
 
-class VersionedTable:
-    """A table stored as ``<path>/v<batch>`` folders; the newest finished one is current."""
 
-    def __init__(self, path: str, schema: T.StructType):
+class ChangeLog:
+    """Rows changed by each micro-batch, stored as ``<path>/batch=<id>``.
+
+    ``append`` rewrites the batch's own folder, so a rerun batch replaces its earlier
+    attempt. ``current`` is the newest row per key; rows whose ``deleted`` column is
+    true (when the schema has one) remove the key.
+    """
+
+    def __init__(self, path: str, schema: T.StructType, key: Sequence[str]):
         self.path = path
         self.schema = schema
+        self.key = list(key)
+
+    def append(self, df: DataFrame, batch_id: int) -> None:
+        df.select(*self.schema.fieldNames()).write.mode("overwrite").parquet(
+            os.path.join(self.path, f"{BATCH}={batch_id}")
+        )
+
+    def rows(self, spark: SparkSession, before: int | None = None) -> DataFrame:
+        full = T.StructType(self.schema.fields + [T.StructField(BATCH, T.LongType())])
+        if not table_exists(spark, self.path):
+            return spark.createDataFrame([], full)
+        df = spark.read.schema(full).option("basePath", self.path).parquet(self.path)
+        if before is not None:
+            df = df.filter(F.col(BATCH) < before)
+        return df
 
-    def _versions(self, spark: SparkSession) -> list[int]:
-        jvm = spark.sparkContext._jvm
-        conf = spark.sparkContext._jsc.hadoopConfiguration()
-        root = jvm.org.apache.hadoop.fs.Path(self.path)
-        fs = root.getFileSystem(conf)
-        if not fs.exists(root):
-            return []
-        out = []
-        for status in fs.listStatus(root):
-            name = status.getPath().getName()
-            done = jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
-            if name.startswith("v") and name[1:].isdigit() and fs.exists(done):
-                out.append(int(name[1:]))
-        return sorted(out)
-
-    def read(self, spark: SparkSession, before: int | None = None) -> DataFrame:
-        """The newest finished version (below ``before`` when given), or an empty table."""
-        versions = [v for v in self._versions(spark) if before is None or v < before]
-        if not versions:
-            return spark.createDataFrame([], self.schema)
-        return spark.read.schema(self.schema).parquet(os.path.join(self.path, f"v{versions[-1]:012d}"))
-
-    def write(self, df: DataFrame, batch_id: int) -> None:
-        df.write.mode("overwrite").parquet(os.path.join(self.path, f"v{batch_id:012d}"))
-
-    def exists(self, spark: SparkSession) -> bool:
-        return table_exists(spark, self.path) and bool(self._versions(spark))
+    def current(self, spark: SparkSession, before: int | None = None) -> DataFrame:
+        rows = self.rows(spark, before)
+        rest = [c for c in self.schema.fieldNames() if c not in self.key]
+        latest = (
+            rows.groupBy(*self.key)
+            .agg(F.max_by(F.struct(*rest), F.col(BATCH)).alias("_row"))
+            .select(*self.key, "_row.*")
+        )
+        if "deleted" in rest:
+            latest = latest.filter(~F.col("deleted")).drop("deleted")
+        return latest
 
 
 def file_stream(spark: SparkSession, folder: str, file_glob: str, schema: T.StructType,
@@ -55,10 +63,11 @@ def file_stream(spark: SparkSession, folder: str, file_glob: str, schema: T.Stru
     return reader.parquet(folder)
 
 
-def run_to_end(stream: DataFrame, handler, checkpoint: str) -> None:
+def run_to_end(stream: DataFrame, handler, checkpoint: str, output_mode: str = "append") -> None:
     """Process everything available now, batch by batch, then stop."""
     query = (
-        stream.writeStream.foreachBatch(handler)
+        stream.writeStream.outputMode(output_mode)
+        .foreachBatch(handler)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()

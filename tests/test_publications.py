@@ -128,3 +128,33 @@ def test_validate_rules(spark):
         (1, "article_title_missing"), (1, "issn_type_missing"), (1, "cited_medium_missing"),
         (1, "complete_yn_missing"), (1, "valid_yn_missing"), (2, "malformed"),
     }
+
+
+def _rules_by_hand(p):
+    if p is None:
+        return {"malformed"}
+    flags = {
+        "pmid_missing": p["pmid"] is None,
+        "journal_missing": not p["journal"],
+        "journal_issue_missing": not p["journal_issue"],
+        "pub_date_missing": not p["pub_date"],
+        "journal_title_missing": not p["has_title"],
+        "iso_abbreviation_missing": not p["has_iso"],
+        "article_title_missing": not p["has_article_title"],
+        "author_list_missing": not p["author_list"],
+        "issn_type_missing": p["issn_type_gap"],
+        "cited_medium_missing": p["cited_gap"],
+        "complete_yn_missing": p["complete_gap"],
+        "valid_yn_missing": p["valid_gap"],
+    }
+    return {k for k, v in flags.items() if v}
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_validate_matches_brute_force(spark, data_root, folder):
+    base = os.path.join(data_root, folder)
+    pdf = pq.read_table(os.path.join(base, "article_xml.parquet")).to_pandas()
+    exp = O.normalise(zip(pdf.file_name, pdf.record_no, pdf.received_at, pdf.xml))
+    want = {(f, n, rule) for (f, n), (_, p) in exp["parsed"].items() for rule in _rules_by_hand(p)}
+    got = {(r.file_name, r.record_no, r.rule) for r in P.run_validate_article_xml(spark, base).collect()}
+    assert got == want

@@ -1,5 +1,5 @@
-"""Streaming jobs cut their input into several files, stop after part of them, resume,
-and must end equal to the batch job over the whole table."""
+"""Streaming jobs read their input as several files, stop after part of them, resume
+from their checkpoint, and must end equal to the batch job over the whole table."""
 
 import os
 
@@ -13,30 +13,27 @@ from relwright.plans import store as S
 from relwright.plans import tags as TG
 from relwright.plans import warehouse as W
 from relwright.streaming import jobs as J
-from relwright.streaming.state import run_to_end, file_stream
 
 
 def _stage(spark, base, table, order, folder, pieces=4):
-    """Write ``table`` as ``pieces`` files in arrival order, one per file stream batch."""
+    """Write ``table`` as ``pieces`` single-file folders in arrival order."""
     df = spark.read.parquet(os.path.join(base, f"{table}.parquet"))
     ranked = df.withColumn("_piece", F.ntile(pieces).over(Window.orderBy(*order)))
     for i in range(1, pieces + 1):
-        ranked.filter(F.col("_piece") == i).drop("_piece").coalesce(1).write.parquet(
-            os.path.join(folder, f"part{i}")
-        )
-    return df.schema
+        ranked.filter(F.col("_piece") == i).drop("_piece").coalesce(1).write.parquet(os.path.join(folder, f"part{i}"))
 
 
-def _run_in_two_goes(spark, folder, glob, schema, handler, state):
-    parts = sorted(os.listdir(folder))
-    inbox = os.path.join(state, "inbox")
+def _in_two_goes(staged, inbox, run):
+    """Offer the first half of the files, run; offer the rest, run again (a restart)."""
+    parts = sorted(os.listdir(staged))
     os.makedirs(inbox)
+    result = None
     for step in (parts[: len(parts) // 2], parts[len(parts) // 2:]):
         for p in step:
-            src = [f for f in os.listdir(os.path.join(folder, p)) if f.endswith(".parquet")][0]
-            os.link(os.path.join(folder, p, src), os.path.join(inbox, f"{p}-{glob}"))
-        stream = file_stream(spark, inbox, f"*{glob}", schema, files_per_batch=1)
-        run_to_end(stream, handler, os.path.join(state, "_stream"))
+            src = [f for f in os.listdir(os.path.join(staged, p)) if f.endswith(".parquet")][0]
+            os.link(os.path.join(staged, p, src), os.path.join(inbox, f"{p}-in.parquet"))
+        result = run()
+    return result
 
 
 def rows(df):
@@ -49,45 +46,39 @@ def base(data_root):
 
 
 def test_stream_articles_and_fact(spark, base, tmp_path):
-    staged = str(tmp_path / "staged")
-    schema = _stage(spark, base, "article_xml", ["received_at", "file_name", "record_no"], staged)
-    state = str(tmp_path / "state")
-    _run_in_two_goes(spark, staged, "a.parquet", schema, J.monthly_fact_handler(state), state)
-    fact = J.VersionedTable(os.path.join(state, "fact"), J.FACT_SCHEMA).read(spark)
+    staged, inbox, state = (str(tmp_path / x) for x in ("staged", "inbox", "state"))
+    _stage(spark, base, "article_xml", ["received_at", "file_name", "record_no"], staged)
+    fact = _in_two_goes(staged, inbox, lambda: J.stream_monthly_fact(
+        spark, inbox, state, files_per_batch=1, file_glob="*-in.parquet"))
     n = P.Normalised(P._raw(spark, base))
     assert rows(fact) == rows(W.monthly_fact(n.articles(), n.authorships()))
-    kept = J.VersionedTable(os.path.join(state, "kept"), J._kept_schema(spark)).read(spark)
-    assert rows(P.extract_articles(kept)) == rows(n.articles())
+    arts = J.stream_article_records(spark, inbox, str(tmp_path / "state2"), files_per_batch=3, file_glob="*-in.parquet")
+    assert rows(arts) == rows(n.articles())
 
 
 def test_stream_invoice_totals(spark, base, tmp_path):
-    staged = str(tmp_path / "staged")
-    schema = _stage(spark, base, "invoice_lines", ["invoice_line_id"], staged)
-    state = str(tmp_path / "state")
-    _run_in_two_goes(spark, staged, "l.parquet", schema, J.invoice_totals_handler(state), state)
-    got = J.VersionedTable(os.path.join(state, "totals"), J.TOTALS_SCHEMA).read(spark)
+    staged, inbox, state = (str(tmp_path / x) for x in ("staged", "inbox", "state"))
+    _stage(spark, base, "invoice_lines", ["invoice_line_id"], staged)
+    got = _in_two_goes(staged, inbox, lambda: J.stream_invoice_totals(
+        spark, inbox, state, files_per_batch=1, file_glob="*-in.parquet"))
     assert rows(got) == rows(S.run_invoice_totals(spark, base))
 
 
 def test_stream_links(spark, base, tmp_path):
-    staged = str(tmp_path / "staged")
-    schema = _stage(spark, base, "author_modules", ["link_seq"], staged)
-    state = str(tmp_path / "state")
-    authors = spark.read.parquet(os.path.join(base, "course_authors.parquet"))
-    modules = spark.read.parquet(os.path.join(base, "modules.parquet"))
-    _run_in_two_goes(spark, staged, "m.parquet", schema, J.link_handler(state, authors, modules), state)
-    got = J.VersionedTable(os.path.join(state, "judged"), J.JUDGED_SCHEMA).read(spark)
-    want = C.judge_links(*[spark.read.parquet(os.path.join(base, f"{t}.parquet"))
-                           for t in ("author_modules", "course_authors", "modules")])
+    staged, inbox, state = (str(tmp_path / x) for x in ("staged", "inbox", "state"))
+    _stage(spark, base, "author_modules", ["link_seq"], staged)
+    got = _in_two_goes(staged, inbox, lambda: J.stream_link_inserts(
+        spark, inbox, state, files_per_batch=1, file_glob="*-in.parquet", tables=base))
+    want = C.run_apply_link_inserts(spark, base)
     assert rows(got) == rows(want)
+    log = J.ChangeLog(os.path.join(state, "link_log"), J.LOG_SCHEMA, ["id"]).current(spark)
+    assert rows(log) == rows(C.link_log(want))
 
 
 def test_stream_tags(spark, base, tmp_path):
-    staged = str(tmp_path / "staged")
-    schema = _stage(spark, base, "tagged_objects", ["modified_at", "path"], staged)
-    state = str(tmp_path / "state")
-    _run_in_two_goes(spark, staged, "t.parquet", schema, J.tag_handler(state), state)
-    got = J.VersionedTable(os.path.join(state, "index"), J.INDEX_SCHEMA).read(spark)
+    staged, inbox, state = (str(tmp_path / x) for x in ("staged", "inbox", "state"))
+    _stage(spark, base, "tagged_objects", ["modified_at", "path"], staged)
+    got = _in_two_goes(staged, inbox, lambda: J.stream_tagged_objects(
+        spark, inbox, state, files_per_batch=1, file_glob="*-in.parquet"))
     objs = spark.read.parquet(os.path.join(base, "tagged_objects.parquet"))
-    want = TG.tag_index(objs, order=["modified_at", "path"])
-    assert rows(got) == rows(want)
+    assert rows(got) == rows(TG.tag_index(objs, order=["modified_at", "path"]))
