@@ -110,10 +110,12 @@ def quarantine_from(staged: DataFrame) -> DataFrame:
 
 
 def parse_article_xml(raw: DataFrame) -> DataFrame:
-    """One row per distinct (file_name, record_no): main fields and well-formedness."""
-    r = parsed_records(raw).dropDuplicates(RECORD_KEY)
-    al = F.col("authors")
-    author_count = F.when(F.col("has_author_list"), F.coalesce(F.size(al), F.lit(0)))
+    """One row per distinct (file_name, record_no): main fields and well-formedness.
+
+    The output columns are derived before the dedupe, so only they are shuffled.
+    """
+    r = parsed_records(raw)
+    author_count = F.when(F.col("has_author_list"), F.coalesce(F.size("authors"), F.lit(0)))
     return r.select(
         *RECORD_KEY,
         "well_formed",
@@ -125,7 +127,7 @@ def parse_article_xml(raw: DataFrame) -> DataFrame:
         "journal_title",
         "article_title",
         author_count.cast("int").alias("author_count"),
-    )
+    ).dropDuplicates(RECORD_KEY)
 
 
 # Rules of the declared document shape, in report order: (rule, broken-when).
@@ -444,3 +446,27 @@ def run_load_publications_incremental(spark: SparkSession, base: str) -> DataFra
     from relwright.session import fresh_dir
 
     return load_publications_incremental(_raw(spark, base), fresh_dir(spark, "publications_incremental"))
+
+
+def journal_title_variants(kept: DataFrame) -> DataFrame:
+    """ISSNs whose kept records spell the journal title in more than one way.
+
+    The journal table keeps the title of the smallest pmid; this shows where that hides
+    variants. ``title_variants`` counts distinct exact titles, ``normalised_variants``
+    distinct titles after folding case and trimming blanks (1 means the variants differ
+    only in case or surrounding blanks). ``records`` counts the ISSN's kept records.
+    """
+    titled = kept.filter(F.col("issn").isNotNull() & F.col("journal_title").isNotNull())
+    return (
+        titled.groupBy("issn")
+        .agg(
+            F.count_distinct("journal_title").alias("title_variants"),
+            F.count_distinct(F.lower(F.trim(F.col("journal_title")))).alias("normalised_variants"),
+            F.count(F.lit(1)).alias("records"),
+        )
+        .filter(F.col("title_variants") > 1)
+    )
+
+
+def run_journal_title_variants(spark: SparkSession, base: str) -> DataFrame:
+    return journal_title_variants(Normalised(_raw(spark, base)).kept)

@@ -92,6 +92,27 @@ def time_dimension(articles: DataFrame) -> DataFrame:
     )
 
 
+def time_hierarchy(time_dim: DataFrame) -> DataFrame:
+    """(tid, parent_tid, parent_grain): each month member with its year and quarter.
+
+    The parents follow from the ids (year * 100 + code), so this is a projection and an
+    explode, not a range join of the dimension with itself; only parents present in
+    the dimension are kept (a semi-join on the small dimension).
+    """
+    months = time_dim.filter(F.col("month").between(1, 12))
+    year_parent = time_id(F.col("year"), F.lit(YEAR_CODE))
+    quarter_parent = time_id(F.col("year"), quarter_of(F.col("month")) + 13)
+    parents = months.select(
+        "tid",
+        F.explode(F.array(
+            F.struct(year_parent.alias("parent_tid"), F.lit("year").alias("parent_grain")),
+            F.struct(quarter_parent.alias("parent_tid"), F.lit("quarter").alias("parent_grain")),
+        )).alias("p"),
+    ).select("tid", "p.*")
+    present = time_dim.select(F.col("tid").alias("parent_tid"))
+    return parents.join(present, "parent_tid", "left_semi").select("tid", "parent_tid", "parent_grain")
+
+
 def journal_fact(fact: DataFrame, dense: bool = False) -> DataFrame:
     """The warehouse fact at all grains with a surrogate key ``jfid``.
 

@@ -158,3 +158,24 @@ def test_validate_matches_brute_force(spark, data_root, folder):
     want = {(f, n, rule) for (f, n), (_, p) in exp["parsed"].items() for rule in _rules_by_hand(p)}
     got = {(r.file_name, r.record_no, r.rule) for r in P.run_validate_article_xml(spark, base).collect()}
     assert got == want
+
+
+def test_journal_title_variants_by_hand(spark, data_root):
+    base = os.path.join(data_root, "sf0.01")
+    pdf = pq.read_table(os.path.join(base, "article_xml.parquet")).to_pandas()
+    exp = O.normalise(zip(pdf.file_name, pdf.record_no, pdf.received_at, pdf.xml))
+    titles = {}
+    for p in exp["kept"].values():
+        if p["issn"] is not None and p["journal_title"] is not None:
+            titles.setdefault(p["issn"], []).append(p["journal_title"])
+    want = {i: (len(set(t)), len({x.strip().lower() for x in t}), len(t)) for i, t in titles.items() if len(set(t)) > 1}
+    got = {r.issn: (r.title_variants, r.normalised_variants, r.records)
+           for r in P.run_journal_title_variants(spark, base).collect()}
+    assert got == want
+
+
+def test_time_hierarchy(six):
+    td = W.time_dimension(six.articles())
+    got = {(r.tid, r.parent_tid) for r in W.time_hierarchy(td).collect()}
+    assert got == {(200101, 200113), (200101, 200114), (200102, 200113), (200102, 200114),
+                   (200107, 200113), (200107, 200116), (200312, 200313), (200312, 200317)}
