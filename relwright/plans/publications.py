@@ -14,6 +14,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from relwright.functions.dates import month_text_unrecognised, normalize_pub_date
 from relwright.operators.relational import dense_ids, keep_first, with_placeholder
@@ -348,40 +349,40 @@ def read_normalised(spark: SparkSession, out_dir: str, table: str) -> DataFrame:
 
 # Runners over a folder of tables: (spark, base) -> DataFrame.
 
-def _raw(spark: SparkSession, base: str) -> DataFrame:
+def raw_records(spark: SparkSession, base: str) -> DataFrame:
     return read_table(spark, base, "article_xml")
 
 
 def run_parse_article_xml(spark: SparkSession, base: str) -> DataFrame:
-    return parse_article_xml(_raw(spark, base))
+    return parse_article_xml(raw_records(spark, base))
 
 
 def run_validate_article_xml(spark: SparkSession, base: str) -> DataFrame:
-    return validate_article_xml(_raw(spark, base))
+    return validate_article_xml(raw_records(spark, base))
 
 
 def run_extract_journals(spark: SparkSession, base: str) -> DataFrame:
-    return Normalised(_raw(spark, base)).journals()
+    return Normalised(raw_records(spark, base)).journals()
 
 
 def run_extract_authors(spark: SparkSession, base: str) -> DataFrame:
-    return Normalised(_raw(spark, base)).authors()
+    return Normalised(raw_records(spark, base)).authors()
 
 
 def run_extract_articles(spark: SparkSession, base: str) -> DataFrame:
-    return Normalised(_raw(spark, base)).articles()
+    return Normalised(raw_records(spark, base)).articles()
 
 
 def run_normalize_pub_date(spark: SparkSession, base: str) -> DataFrame:
-    return normalize_dates(Normalised(_raw(spark, base)).kept)
+    return normalize_dates(Normalised(raw_records(spark, base)).kept)
 
 
 def run_extract_authorships(spark: SparkSession, base: str) -> DataFrame:
-    return Normalised(_raw(spark, base)).authorships()
+    return Normalised(raw_records(spark, base)).authorships()
 
 
 def run_load_publications(spark: SparkSession, base: str) -> DataFrame:
-    return load_publications(_raw(spark, base), job_dir(spark, "publications"))
+    return load_publications(raw_records(spark, base), job_dir(spark, "publications"))
 
 
 def coauthor_components(authors: DataFrame, authorships: DataFrame) -> DataFrame:
@@ -392,7 +393,7 @@ def coauthor_components(authors: DataFrame, authorships: DataFrame) -> DataFrame
 
 
 def run_coauthor_components(spark: SparkSession, base: str) -> DataFrame:
-    n = Normalised(_raw(spark, base))
+    n = Normalised(raw_records(spark, base))
     return coauthor_components(n.authors(), n.authorships())
 
 
@@ -400,40 +401,45 @@ def load_publications_incremental(raw: DataFrame, out_dir: str, files_per_step:
     """Load the raw table file by file, in order of each file's earliest received_at
     (ties by file_name), resuming after a stop.
 
-    State lives under ``out_dir``: the kept records and the quarantine as versioned
-    tables, and ``_done``, the finished files with their step number. A step merges the
-    next unfinished files into the kept records (first record per pmid by arrival
-    order), writes the new state version, then records its files as done; a rerun of a
-    step rewrites the same version. Files already done are skipped, so offering one
-    again changes nothing. The five tables are then written from the final state, and
-    ids are computed over it, so they equal a full load.
+    State lives under ``out_dir``: a change log of kept and quarantined records (one
+    folder per step, holding only the records that step added or replaced with an
+    earlier arrival) and ``_done``, the finished files with their step. A step writes
+    its change folder, then records its files; a rerun step rewrites the same folder.
+    Files already done are skipped, so offering one again changes nothing. The five
+    tables are written from the final state with ids computed over all of it, so they
+    equal a full load.
     """
-    from relwright.streaming.state import VersionedTable
+    from relwright.sources.tables import read_or_empty
+    from relwright.streaming.state import ChangeLog
 
     spark = raw.sparkSession
     done_path = os.path.join(out_dir, "_done")
-    from relwright.sources.tables import read_or_empty
-
-    done = read_or_empty(spark, done_path, "file_name string, step long")
+    done = read_or_empty(spark, done_path, _done_schema())
     order = raw.groupBy("file_name").agg(F.min("received_at").alias("first_at"))
     pending = order.join(done, "file_name", "left_anti").orderBy("first_at", "file_name")
     names = [r.file_name for r in pending.select("file_name").collect()]
     last = done.agg(F.max("step")).first()[0] or 0
-    empty_records = parsed_records(raw.limit(0))
-    kept_t = VersionedTable(os.path.join(out_dir, "_kept"), kept_records(empty_records).schema)
-    q_t = VersionedTable(os.path.join(out_dir, "_quarantine"), quarantine(empty_records).schema)
+    staged_schema = kept_and_quarantined(parsed_records(raw.limit(0))).schema
+    log_schema = T.StructType([T.StructField("record_key", T.StringType())] + staged_schema.fields)
+    log = ChangeLog(os.path.join(out_dir, "_records"), log_schema, ["record_key"])
+    arrival = F.struct(*[F.col(c) for c in ARRIVAL_ORDER])
     for i in range(0, len(names), files_per_step):
         step = last + 1 + i // files_per_step
         files = names[i:i + files_per_step]
-        records = parsed_records(raw.filter(F.col("file_name").isin(files)))
-        merged = keep_first(kept_t.read(spark, step).unionByName(kept_records(records)), ["pmid"], ARRIVAL_ORDER)
-        kept_t.write(merged, step)
-        q_t.write(q_t.read(spark, step).unionByName(quarantine(records)).dropDuplicates(RECORD_KEY), step)
-        spark.createDataFrame([(f, step) for f in files], "file_name string, step long").write.mode(
-            "append"
-        ).parquet(done_path)
-    kept = kept_t.read(spark)
-    overwrite(q_t.read(spark), os.path.join(out_dir, "quarantine"))
+        fresh = with_record_key(kept_and_quarantined(parsed_records(raw.filter(F.col("file_name").isin(files)))))
+        current = log.current(spark, before=step).select(
+            "record_key", F.struct(*[F.col(c) for c in ARRIVAL_ORDER]).alias("_held")
+        )
+        better = (
+            fresh.join(current, "record_key", "left")
+            .filter(F.col("_held").isNull() | (arrival < F.col("_held")))
+            .drop("_held")
+        )
+        log.append(better, step)
+        spark.createDataFrame([(f, step) for f in files], _done_schema()).write.mode("append").parquet(done_path)
+    staged = log.current(spark).drop("record_key")
+    overwrite(quarantine_from(staged), os.path.join(out_dir, "quarantine"))
+    kept = kept_from(staged)
     occ = author_occurrences(kept)
     overwrite(extract_journals(kept), os.path.join(out_dir, "journals"))
     authors = overwrite(extract_authors(occ), os.path.join(out_dir, "authors"))
@@ -442,10 +448,22 @@ def load_publications_incremental(raw: DataFrame, out_dir: str, files_per_step:
     return written_summary(spark, out_dir)
 
 
+def _done_schema() -> T.StructType:
+    return T.StructType([T.StructField("file_name", T.StringType()), T.StructField("step", T.LongType())])
+
+
+def with_record_key(staged: DataFrame) -> DataFrame:
+    """One text key for kept rows (the pmid) and quarantined rows (file and record)."""
+    key = F.when(F.col("reason").isNull(), F.col("pmid").cast("string")).otherwise(
+        F.concat_ws("\u0000", F.col("file_name"), F.col("record_no").cast("string"))
+    )
+    return staged.withColumn("record_key", key)
+
+
 def run_load_publications_incremental(spark: SparkSession, base: str) -> DataFrame:
     from relwright.session import fresh_dir
 
-    return load_publications_incremental(_raw(spark, base), fresh_dir(spark, "publications_incremental"))
+    return load_publications_incremental(raw_records(spark, base), fresh_dir(spark, "publications_incremental"))
 
 
 def journal_title_variants(kept: DataFrame) -> DataFrame:
@@ -469,4 +487,4 @@ def journal_title_variants(kept: DataFrame) -> DataFrame:
 
 
 def run_journal_title_variants(spark: SparkSession, base: str) -> DataFrame:
-    return journal_title_variants(Normalised(_raw(spark, base)).kept)
+    return journal_title_variants(Normalised(raw_records(spark, base)).kept)

@@ -220,7 +220,7 @@ def monthly_fact_reference_counts(kept: DataFrame, authorships: DataFrame) -> Da
 # Runners over a folder of tables.
 
 def _norm(spark: SparkSession, base: str) -> pubs.Normalised:
-    return pubs.Normalised(pubs._raw(spark, base))
+    return pubs.Normalised(pubs.raw_records(spark, base))
 
 
 def _fact(spark: SparkSession, base: str) -> DataFrame:
@@ -280,7 +280,7 @@ def run_top_journals_from_xml(spark: SparkSession, base: str) -> DataFrame:
     """Raw records to report: load the normalised tables, build the warehouse from the
     stored tables, and rank journals on the stored year rows."""
     pub_dir = job_dir(spark, "publications_for_report")
-    pubs.load_publications(pubs._raw(spark, base), pub_dir)
+    pubs.load_publications(pubs.raw_records(spark, base), pub_dir)
     articles = pubs.read_normalised(spark, pub_dir, "articles")
     authorships = pubs.read_normalised(spark, pub_dir, "authorships")
     fact = build_warehouse(articles, authorships, job_dir(spark, "warehouse_for_report"))

@@ -39,11 +39,7 @@ def _staged_schema(spark: SparkSession) -> T.StructType:
 
 
 def _record_key(df: DataFrame) -> DataFrame:
-    """One key column for kept (pmid) and quarantined ((file_name, record_no)) rows."""
-    key = F.when(F.col("reason").isNull(), F.col("pmid").cast("string")).otherwise(
-        F.concat_ws("\u0000", F.col("file_name"), F.col("record_no").cast("string"))
-    )
-    return df.withColumn("record_key", key)
+    return P.with_record_key(df)
 
 
 def records_log(spark: SparkSession, state_dir: str) -> ChangeLog:

@@ -18,6 +18,15 @@ def data_root() -> str:
     return _data_root()
 
 
+@pytest.fixture(autouse=True)
+def _needs_folder(request):
+    """Skip a case whose table folder (for example the odd-rows copy) is not there."""
+    folder = getattr(getattr(request, "node", None), "callspec", None)
+    name = folder.params.get("folder") if folder else None
+    if name and not os.path.isdir(os.path.join(_data_root(), name)):
+        pytest.skip(f"no {name} tables under TEST_DATA_DIR")
+
+
 @pytest.fixture(scope="session")
 def spark():
     session = local_session("*", shuffle_partitions=8)

@@ -89,7 +89,7 @@ def test_tables_match_brute_force(spark, data_root, folder):
     base = os.path.join(data_root, folder)
     pdf = pq.read_table(os.path.join(base, "article_xml.parquet")).to_pandas()
     exp = O.normalise(zip(pdf.file_name, pdf.record_no, pdf.received_at, pdf.xml))
-    n = P.Normalised(P._raw(spark, base))
+    n = P.Normalised(P.raw_records(spark, base))
     assert {r.issn: (r.title, r.iso_abbr) for r in n.journals().collect()} == exp["journals"]
     assert {(r.last_name, r.fore_name): (r.aid, r.initials, r.suffix) for r in n.authors().collect()} == exp["authors"]
     assert {r.pmid: tuple(r)[1:] for r in n.articles().collect()} == exp["articles"]
@@ -102,7 +102,7 @@ def test_parse_matches_brute_force(spark, data_root):
     base = os.path.join(data_root, "odd")
     pdf = pq.read_table(os.path.join(base, "article_xml.parquet")).to_pandas()
     exp = O.normalise(zip(pdf.file_name, pdf.record_no, pdf.received_at, pdf.xml))
-    got = {(r.file_name, r.record_no): r for r in P.parse_article_xml(P._raw(spark, base)).collect()}
+    got = {(r.file_name, r.record_no): r for r in P.parse_article_xml(P.raw_records(spark, base)).collect()}
     assert len(got) == len(exp["parsed"])
     for k, (_, p) in exp["parsed"].items():
         r = got[k]

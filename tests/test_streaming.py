@@ -50,7 +50,7 @@ def test_stream_articles_and_fact(spark, base, tmp_path):
     _stage(spark, base, "article_xml", ["received_at", "file_name", "record_no"], staged)
     fact = _in_two_goes(staged, inbox, lambda: J.stream_monthly_fact(
         spark, inbox, state, files_per_batch=1, file_glob="*-in.parquet"))
-    n = P.Normalised(P._raw(spark, base))
+    n = P.Normalised(P.raw_records(spark, base))
     assert rows(fact) == rows(W.monthly_fact(n.articles(), n.authorships()))
     arts = J.stream_article_records(spark, inbox, str(tmp_path / "state2"), files_per_batch=3, file_glob="*-in.parquet")
     assert rows(arts) == rows(n.articles())
