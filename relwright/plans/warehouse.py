@@ -29,21 +29,30 @@ def rollup_codes(month) -> F.Column:
     return F.filter(F.array(month, F.lit(YEAR_CODE), quarter_code), lambda c: c.isNotNull())
 
 
-def monthly_fact(articles: DataFrame, authorships: DataFrame) -> DataFrame:
+def _known_authors(authorships: DataFrame, author_cols) -> DataFrame:
+    cols = list(author_cols)
+    present = F.lit(True)
+    for c in cols:
+        present = present & F.col(c).isNotNull()
+    return authorships.filter(present).select("pmid", *cols)
+
+
+def monthly_fact(articles: DataFrame, authorships: DataFrame, author_cols=("aid",)) -> DataFrame:
     """Articles and distinct non-null authors per (issn, year, month).
 
     Articles are counted without a join (pmid is unique); authors come from the
     authorships joined to their article's cell, counted distinct per cell. The two
-    counts are joined on the small per-cell tables.
+    counts are joined on the small per-cell tables. ``author_cols`` name the author:
+    ``aid``, or (last_name, fore_name), which ``aid`` numbers one to one.
     """
+    cols = list(author_cols)
     arts = articles.select("pmid", F.col("journal").alias("issn"), "year", "month")
     n_articles = arts.groupBy(*CELL).agg(F.count(F.lit(1)).alias("num_articles"))
     n_authors = (
-        authorships.filter(F.col("aid").isNotNull())
-        .select("pmid", "aid")
+        _known_authors(authorships, cols)
         .join(arts, "pmid")
         .groupBy(*CELL)
-        .agg(F.count_distinct("aid").alias("num_authors"))
+        .agg(F.count_distinct(*cols).alias("num_authors"))
     )
     return (
         n_articles.join(n_authors, CELL, "left")
@@ -127,48 +136,50 @@ def journal_fact(fact: DataFrame, dense: bool = False) -> DataFrame:
     return keyed.select("jfid", "issn", "tid", "year", "month", "num_articles", "num_authors")
 
 
-def build_warehouse(articles: DataFrame, authorships: DataFrame, out_dir: str) -> DataFrame:
+def build_warehouse(articles: DataFrame, authorships: DataFrame, out_dir: str, author_cols=("aid",)) -> DataFrame:
     """Write time_dimension and the fact (partitioned by year), replacing earlier contents."""
     overwrite(time_dimension(articles), os.path.join(out_dir, "time_dimension"))
-    fact = journal_fact(monthly_fact(articles, authorships))
+    fact = journal_fact(monthly_fact(articles, authorships, author_cols))
     return overwrite(fact, os.path.join(out_dir, "journal_fact"), partition_by=["year"]).select(
         "jfid", "issn", "tid", "year", "month", "num_articles", "num_authors"
     )
 
 
-def distinct_authors_rollup(articles: DataFrame, authorships: DataFrame) -> DataFrame:
+def distinct_authors_rollup(articles: DataFrame, authorships: DataFrame, author_cols=("aid",)) -> DataFrame:
     """Truly distinct authors per (issn, year, code), from the detail rows."""
+    cols = list(author_cols)
     arts = articles.select("pmid", F.col("journal").alias("issn"), "year", "month")
     cells = arts.select(*CELL).distinct().select(
         "issn", "year", F.explode(rollup_codes(F.col("month"))).alias("month")
     ).distinct()
     detail = (
-        authorships.filter(F.col("aid").isNotNull())
-        .select("pmid", "aid")
+        _known_authors(authorships, cols)
         .join(arts, "pmid")
-        .select(*CELL, "aid")
+        .select(*CELL, *cols)
         .distinct()
     )
     counts = (
-        detail.select("issn", "year", F.explode(rollup_codes(F.col("month"))).alias("month"), "aid")
+        detail.select("issn", "year", F.explode(rollup_codes(F.col("month"))).alias("month"), *cols)
         .groupBy(*CELL)
-        .agg(F.count_distinct("aid").alias("distinct_authors"))
+        .agg(F.count_distinct(*cols).alias("distinct_authors"))
     )
     return cells.join(counts, CELL, "left").select(
         *CELL, F.coalesce("distinct_authors", F.lit(0)).alias("distinct_authors")
     )
 
 
-def approx_distinct_authors(articles: DataFrame, authorships: DataFrame, rsd: float = 0.01) -> DataFrame:
+def approx_distinct_authors(articles: DataFrame, authorships: DataFrame, rsd: float = 0.01,
+                            author_cols=("aid",)) -> DataFrame:
     """Approximate distinct authors per (issn, year) with HyperLogLog++ sketches."""
+    cols = list(author_cols)
     arts = articles.select("pmid", F.col("journal").alias("issn"), "year")
     cells = arts.select("issn", "year").distinct()
+    author = F.col(cols[0]) if len(cols) == 1 else F.struct(*cols)
     approx = (
-        authorships.filter(F.col("aid").isNotNull())
-        .select("pmid", "aid")
+        _known_authors(authorships, cols)
         .join(arts, "pmid")
         .groupBy("issn", "year")
-        .agg(F.approx_count_distinct("aid", rsd).alias("n"))
+        .agg(F.approx_count_distinct(author, rsd).alias("n"))
     )
     return cells.join(approx, ["issn", "year"], "left").select(
         "issn", "year", F.coalesce(F.col("n"), F.lit(0)).cast("double").alias("distinct_authors_approx")
@@ -210,11 +221,11 @@ def quarterly_report(fact: DataFrame) -> DataFrame:
     )
 
 
-def monthly_fact_reference_counts(kept: DataFrame, authorships: DataFrame) -> DataFrame:
+def monthly_fact_reference_counts(kept: DataFrame, authorships: DataFrame, author_cols=("aid",)) -> DataFrame:
     """Monthly fact that drops articles whose month text is present but unrecognised."""
     flagged = pubs.articles_with_month_flag(kept)
     arts = flagged.filter(~F.col("month_unrecognised")).drop("month_unrecognised")
-    return monthly_fact(arts, authorships)
+    return monthly_fact(arts, authorships, author_cols)
 
 
 # Runners over a folder of tables.
@@ -223,9 +234,18 @@ def _norm(spark: SparkSession, base: str) -> pubs.Normalised:
     return pubs.Normalised(pubs.raw_records(spark, base))
 
 
+NAME_COLS = ("last_name", "fore_name")
+
+
+def _names(n: pubs.Normalised) -> DataFrame:
+    """(pmid, last_name, fore_name) per author of a kept record: the authorships with
+    the author's name in place of its dense id, which the counts do not need."""
+    return n.occurrences.select("pmid", *NAME_COLS)
+
+
 def _fact(spark: SparkSession, base: str) -> DataFrame:
     n = _norm(spark, base)
-    return monthly_fact(n.articles(), n.authorships())
+    return monthly_fact(n.articles(), _names(n), NAME_COLS)
 
 
 def run_monthly_journal_fact(spark: SparkSession, base: str) -> DataFrame:
@@ -246,17 +266,17 @@ def run_time_dimension(spark: SparkSession, base: str) -> DataFrame:
 
 def run_build_warehouse(spark: SparkSession, base: str) -> DataFrame:
     n = _norm(spark, base)
-    return build_warehouse(n.articles(), n.authorships(), job_dir(spark, "warehouse"))
+    return build_warehouse(n.articles(), _names(n), job_dir(spark, "warehouse"), NAME_COLS)
 
 
 def run_distinct_authors_rollup(spark: SparkSession, base: str) -> DataFrame:
     n = _norm(spark, base)
-    return distinct_authors_rollup(n.articles(), n.authorships())
+    return distinct_authors_rollup(n.articles(), _names(n), NAME_COLS)
 
 
 def run_approx_distinct_authors(spark: SparkSession, base: str) -> DataFrame:
     n = _norm(spark, base)
-    return approx_distinct_authors(n.articles(), n.authorships())
+    return approx_distinct_authors(n.articles(), _names(n), author_cols=NAME_COLS)
 
 
 def run_articles_in_years(spark: SparkSession, base: str) -> DataFrame:
@@ -273,7 +293,7 @@ def run_quarterly_report(spark: SparkSession, base: str) -> DataFrame:
 
 def run_monthly_fact_reference_counts(spark: SparkSession, base: str) -> DataFrame:
     n = _norm(spark, base)
-    return monthly_fact_reference_counts(n.kept, n.authorships())
+    return monthly_fact_reference_counts(n.kept, _names(n), NAME_COLS)
 
 
 def run_top_journals_from_xml(spark: SparkSession, base: str) -> DataFrame:

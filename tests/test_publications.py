@@ -179,3 +179,17 @@ def test_time_hierarchy(six):
     got = {(r.tid, r.parent_tid) for r in W.time_hierarchy(td).collect()}
     assert got == {(200101, 200113), (200101, 200114), (200102, 200113), (200102, 200114),
                    (200107, 200113), (200107, 200116), (200312, 200313), (200312, 200317)}
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_counting_authors_by_name_equals_by_id(spark, data_root, folder):
+    base = os.path.join(data_root, folder)
+    n = P.Normalised(P.raw_records(spark, base))
+    arts, ships = n.articles(), n.authorships()
+
+    def rows(df):
+        return sorted(tuple(r) for r in df.collect())
+
+    assert rows(W.run_monthly_journal_fact(spark, base)) == rows(W.monthly_fact(arts, ships))
+    assert rows(W.run_distinct_authors_rollup(spark, base)) == rows(W.distinct_authors_rollup(arts, ships))
+    assert rows(W.run_monthly_fact_reference_counts(spark, base)) == rows(W.monthly_fact_reference_counts(n.kept, ships))
