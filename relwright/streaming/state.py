@@ -19,37 +19,75 @@ class ChangeLog:
 
     ``append`` rewrites the batch's own folder, so a rerun batch replaces its earlier
     attempt. ``current`` is the newest row per key; rows whose ``deleted`` column is
-    true (when the schema has one) remove the key.
+    true (when the schema has one) remove the key. Every ``compact_every`` batches a
+    snapshot of the current rows is written beside the log; reads then start from the
+    newest snapshot older than the batch asking and skip the batch folders it covers.
     """
 
-    def __init__(self, path: str, schema: T.StructType, key: Sequence[str]):
+    def __init__(self, path: str, schema: T.StructType, key: Sequence[str], compact_every: int = 20):
         self.path = path
+        self.snapshots = path + ".snapshots"
         self.schema = schema
         self.key = list(key)
+        self.compact_every = compact_every
 
     def append(self, df: DataFrame, batch_id: int) -> None:
         df.select(*self.schema.fieldNames()).write.mode("overwrite").parquet(
             os.path.join(self.path, f"{BATCH}={batch_id}")
         )
+        if self.compact_every and batch_id % self.compact_every == self.compact_every - 1:
+            self.compact(df.sparkSession, batch_id)
+
+    def _full_schema(self) -> T.StructType:
+        return T.StructType(self.schema.fields + [T.StructField(BATCH, T.LongType())])
+
+    def _snapshot_ids(self, spark: SparkSession) -> list[int]:
+        jvm = spark.sparkContext._jvm
+        conf = spark.sparkContext._jsc.hadoopConfiguration()
+        root = jvm.org.apache.hadoop.fs.Path(self.snapshots)
+        fs = root.getFileSystem(conf)
+        if not fs.exists(root):
+            return []
+        ids = []
+        for status in fs.listStatus(root):
+            name = status.getPath().getName()
+            if name.startswith("v") and name[1:].isdigit():
+                if fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+                    ids.append(int(name[1:]))
+        return sorted(ids)
+
+    def compact(self, spark: SparkSession, batch_id: int) -> None:
+        """Write the rows current after ``batch_id`` as a snapshot (deletions kept)."""
+        latest = self._latest(self.rows(spark, before=batch_id + 1))
+        latest.withColumn(BATCH, F.lit(batch_id).cast("long")).write.mode("overwrite").parquet(
+            os.path.join(self.snapshots, f"v{batch_id:012d}")
+        )
 
     def rows(self, spark: SparkSession, before: int | None = None) -> DataFrame:
-        full = T.StructType(self.schema.fields + [T.StructField(BATCH, T.LongType())])
+        full = self._full_schema()
         if not table_exists(spark, self.path):
             return spark.createDataFrame([], full)
         df = spark.read.schema(full).option("basePath", self.path).parquet(self.path)
+        usable = [s for s in self._snapshot_ids(spark) if before is None or s < before]
+        if usable:
+            snap = usable[-1]
+            base = spark.read.schema(full).parquet(os.path.join(self.snapshots, f"v{snap:012d}"))
+            df = base.unionByName(df.filter(F.col(BATCH) > snap))
         if before is not None:
             df = df.filter(F.col(BATCH) < before)
         return df
 
-    def current(self, spark: SparkSession, before: int | None = None) -> DataFrame:
-        rows = self.rows(spark, before)
+    def _latest(self, rows: DataFrame) -> DataFrame:
         rest = [c for c in self.schema.fieldNames() if c not in self.key]
-        latest = (
+        return (
             rows.groupBy(*self.key)
             .agg(F.max_by(F.struct(*rest), F.col(BATCH)).alias("_row"))
             .select(*self.key, "_row.*")
         )
-        if "deleted" in rest:
+
+    def current(self, spark: SparkSession, before: int | None = None) -> DataFrame:
+        latest = self._latest(self.rows(spark, before))
+        if "deleted" in self.schema.fieldNames():
             latest = latest.filter(~F.col("deleted")).drop("deleted")
         return latest
 

@@ -82,3 +82,31 @@ def test_stream_tags(spark, base, tmp_path):
         spark, inbox, state, files_per_batch=1, file_glob="*-in.parquet"))
     objs = spark.read.parquet(os.path.join(base, "tagged_objects.parquet"))
     assert rows(got) == rows(TG.tag_index(objs, order=["modified_at", "path"]))
+
+
+def test_change_log_with_snapshots(spark, tmp_path):
+    import random
+
+    from pyspark.sql import types as T
+
+    from relwright.streaming.state import ChangeLog
+
+    schema = T.StructType([T.StructField("k", T.LongType()), T.StructField("v", T.LongType()),
+                           T.StructField("deleted", T.BooleanType())])
+    log = ChangeLog(str(tmp_path / "log"), schema, ["k"], compact_every=3)
+    rng = random.Random(1)
+    truth, history = {}, []
+    for b in range(10):
+        batch = {}
+        for _ in range(5):
+            k = rng.randint(0, 8)
+            batch[k] = (k, rng.randint(0, 100), rng.random() < 0.2)
+        history.append(dict(truth))
+        for k, v, dead in batch.values():
+            if dead:
+                truth.pop(k, None)
+            else:
+                truth[k] = v
+        log.append(spark.createDataFrame(list(batch.values()), schema), b)
+        assert {r.k: r.v for r in log.current(spark).collect()} == truth
+        assert {r.k: r.v for r in log.current(spark, before=b).collect()} == history[b]
