@@ -64,7 +64,11 @@ def approx_trimmed_mean_line_amount(lines: DataFrame, trim: float = 0.1) -> Data
 
 
 def mean_total_by_quantity(totals: DataFrame) -> DataFrame:
-    return totals.groupBy("quantity").agg(F.avg("total").cast("double").alias("mean_total"))
+    """Mean invoice total per item count, as SQL over the derived, unsaved totals frame."""
+    return totals.sparkSession.sql(
+        "SELECT quantity, CAST(avg(total) AS DOUBLE) AS mean_total FROM {totals} GROUP BY quantity",
+        totals=totals,
+    )
 
 
 def large_invoices(totals: DataFrame, min_items: int = 10) -> DataFrame:
