@@ -72,3 +72,17 @@ def spread(df: DataFrame) -> DataFrame:
     if df.rdd.getNumPartitions() < cores:
         return df.repartition(cores)
     return df
+
+
+def define_table(spark: SparkSession, name: str, schema: T.StructType, location: str,
+                 replace: bool = False) -> DataFrame:
+    """Declare a typed Parquet table ``name`` stored at ``location`` if it is absent.
+
+    With ``replace`` the table definition is dropped and declared again; the table is
+    external, so its files stay where they are.
+    """
+    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+    if replace:
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({columns}) USING parquet LOCATION '{location}'")
+    return spark.table(name)
