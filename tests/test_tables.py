@@ -19,3 +19,28 @@ def test_define_write_append_round_trip(spark, tmp_path):
     assert again.count() == 3
     wider = tables.add_column_if_missing(declared, "title", T.StringType())
     assert "title" in wider.columns and tables.add_column_if_missing(wider, "title", T.StringType()) is wider
+
+
+def test_xml_files_and_object_files(spark, tmp_path):
+    from relwright.sources.files import scan_objects
+    from relwright.sources.xml import scan_xml_files
+
+    records = [
+        '<Article PMID="1"><PubDetails><ArticleTitle>One &amp; two</ArticleTitle></PubDetails></Article>',
+        '<Article PMID="2"><PubDetails><ArticleTitle> Two </ArticleTitle>'
+        '<AuthorList CompleteYN="Y"><Author ValidYN="Y"><LastName>Ames</LastName></Author></AuthorList>'
+        '</PubDetails></Article>',
+    ]
+    folder = tmp_path / "xml"
+    folder.mkdir()
+    (folder / "a.xml").write_text("<Publications>" + "".join(records) + "</Publications>")
+    got = {r["_PMID"]: r for r in scan_xml_files(spark, str(folder)).collect()}
+    assert got["1"].PubDetails.ArticleTitle == "One & two"
+    assert got["2"].PubDetails.ArticleTitle == " Two "
+    assert got["2"].PubDetails.AuthorList.Author[0].LastName == ["Ames"]
+    objects = tmp_path / "objects"
+    objects.mkdir()
+    (objects / "Pier #sea.png").write_bytes(b"\x89PNG")
+    (objects / "Dock.png #sea").write_bytes(b"xy")
+    found = {r.name: bytes(r.content) for r in scan_objects(spark, str(objects)).collect()}
+    assert found == {"Pier #sea.png": b"\x89PNG", "Dock.png #sea": b"xy"}
