@@ -28,17 +28,15 @@ def line_amount(lines: DataFrame) -> DataFrame:
 
 
 def distinct_lines(lines: DataFrame, columns: list[str]) -> DataFrame:
-    """One row per invoice_line_id (copies share it), clustered by invoice_id.
+    """One row per invoice_line_id (copies share it and its invoice_id).
 
-    Repartitioning on invoice_id once lets both this dedupe and a following
-    per-invoice aggregate run without another shuffle.
+    The dedupe pre-aggregates in each task, so many copies of one line cost one row
+    per task, and it shuffles on (invoice_id, invoice_line_id), so an invoice with a
+    large share of the lines is still spread over many tasks.
     """
     cols = ["invoice_id", "invoice_line_id", *[c for c in columns if c not in ("invoice_id", "invoice_line_id")]]
-    return (
-        lines.select(*cols)
-        .repartition("invoice_id")
-        .groupBy("invoice_id", "invoice_line_id")
-        .agg(*[F.first(c).alias(c) for c in cols[2:]])
+    return lines.select(*cols).groupBy("invoice_id", "invoice_line_id").agg(
+        *[F.first(c).alias(c) for c in cols[2:]]
     )
 
 
@@ -128,9 +126,15 @@ def invoice_line_violations(lines: DataFrame, invoices: DataFrame, tracks: DataF
     )
 
 
+def buying_ids(invoices: DataFrame) -> DataFrame:
+    """Distinct customer ids of the invoices, pre-aggregated in each task, so a customer
+    with a large share of the invoices adds one row per task to the join."""
+    return invoices.select("customer_id").filter(F.col("customer_id").isNotNull()).distinct()
+
+
 def buyers(customers: DataFrame, invoices: DataFrame) -> DataFrame:
     """Customers with at least one invoice (semi-join; null invoice keys match nothing)."""
-    return customers.join(invoices.select("customer_id"), "customer_id", "left_semi")
+    return customers.join(buying_ids(invoices), "customer_id", "left_semi")
 
 
 def buyers_in_countries(customers: DataFrame, invoices: DataFrame, countries=("Brazil", "Canada")) -> DataFrame:
@@ -202,15 +206,9 @@ def approx_buyers_per_state(customers: DataFrame, invoices: DataFrame, country:
 def customers_without_invoices(customers: DataFrame, invoices: DataFrame, null_aware: bool = False) -> DataFrame:
     """Customers whose id is in no invoice. ``null_aware`` gives SQL NOT IN semantics,
     where one null invoice key empties the answer."""
-    keys = invoices.select("customer_id")
-    if null_aware:
-        keys_nonnull = keys.filter(F.col("customer_id").isNotNull())
-        has_null = keys.filter(F.col("customer_id").isNull()).limit(1).count() > 0
-        rest = customers.join(keys_nonnull, "customer_id", "left_anti")
-        if has_null:
-            rest = rest.limit(0)
-    else:
-        rest = customers.join(keys.filter(F.col("customer_id").isNotNull()), "customer_id", "left_anti")
+    rest = customers.join(buying_ids(invoices), "customer_id", "left_anti")
+    if null_aware and invoices.filter(F.col("customer_id").isNull()).limit(1).count() > 0:
+        rest = rest.limit(0)
     return rest.agg(F.count(F.lit(1)).alias("customers"))
 
 
