@@ -7,10 +7,11 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from relwright.functions.tags import clean_name, reject_reason, tag_candidates
 from relwright.operators.relational import keep_first
-from relwright.session import checkpoint_dir
+from relwright.session import checkpoint_dir, fresh_dir
 from relwright.sources.tables import read_or_empty, read_table, table_exists
 
 ROOT = "root"
@@ -76,7 +77,10 @@ def tag_manifest(objects: DataFrame) -> DataFrame:
     return t.select("path", "clean_name", F.array_join(bare, ", ").alias("tags"))
 
 
-STORE_SCHEMA = "tag string, clean_name string, index_path string, content binary"
+STORE_SCHEMA = T.StructType([
+    T.StructField("tag", T.StringType()), T.StructField("clean_name", T.StringType()),
+    T.StructField("index_path", T.StringType()), T.StructField("content", T.BinaryType()),
+])
 
 
 def store_tagged_objects(objects: DataFrame, store: str, root: str = ROOT) -> tuple[DataFrame, DataFrame]:
@@ -91,7 +95,7 @@ def store_tagged_objects(objects: DataFrame, store: str, root: str = ROOT) -> tu
         "tag", "clean_name", "index_path", "content"
     )
     entries = os.path.join(store, "objects")
-    existing = read_or_empty(spark, entries, _schema(spark))
+    existing = read_or_empty(spark, entries, STORE_SCHEMA)
     new = copies.join(existing.select("tag", "clean_name"), ["tag", "clean_name"], "left_anti")
     if table_exists(spark, entries):
         # Cut the read of the store before appending to it.
@@ -106,12 +110,6 @@ def store_tagged_objects(objects: DataFrame, store: str, root: str = ROOT) -> tu
     return stored, rejected
 
 
-def _schema(spark: SparkSession):
-    from pyspark.sql.types import _parse_datatype_string
-
-    return _parse_datatype_string(STORE_SCHEMA)
-
-
 # Runners.
 
 def run_extract_tags(spark, base):
@@ -131,8 +129,6 @@ def run_tag_manifest(spark, base):
 
 
 def run_store_tagged_objects(spark, base):
-    from relwright.session import fresh_dir
-
     store = fresh_dir(spark, "tag_store")
     stored, rejected = store_tagged_objects(read_table(spark, base, "tagged_objects"), store)
     rejected.write.mode("overwrite").parquet(os.path.join(store, "rejected"))

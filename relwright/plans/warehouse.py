@@ -221,8 +221,10 @@ def quarterly_report(fact: DataFrame) -> DataFrame:
     )
 
 
-def monthly_fact_reference_counts(kept: DataFrame, authorships: DataFrame, author_cols=("aid",)) -> DataFrame:
-    """Monthly fact that drops articles whose month text is present but unrecognised."""
+def monthly_fact_strict_months(kept: DataFrame, authorships: DataFrame, author_cols=("aid",)) -> DataFrame:
+    """Monthly fact with strict months: articles whose month text is present but not an
+    exact month abbreviation (a number, a season, another case) are dropped instead of
+    being counted under month 0."""
     flagged = pubs.articles_with_month_flag(kept)
     arts = flagged.filter(~F.col("month_unrecognised")).drop("month_unrecognised")
     return monthly_fact(arts, authorships, author_cols)
@@ -291,9 +293,9 @@ def run_quarterly_report(spark: SparkSession, base: str) -> DataFrame:
     return quarterly_report(_fact(spark, base))
 
 
-def run_monthly_fact_reference_counts(spark: SparkSession, base: str) -> DataFrame:
+def run_monthly_fact_strict_months(spark: SparkSession, base: str) -> DataFrame:
     n = _norm(spark, base)
-    return monthly_fact_reference_counts(n.kept, _names(n), NAME_COLS)
+    return monthly_fact_strict_months(n.kept, _names(n), NAME_COLS)
 
 
 def run_top_journals_from_xml(spark: SparkSession, base: str) -> DataFrame:

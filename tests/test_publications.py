@@ -192,4 +192,4 @@ def test_counting_authors_by_name_equals_by_id(spark, data_root, folder):
 
     assert rows(W.run_monthly_journal_fact(spark, base)) == rows(W.monthly_fact(arts, ships))
     assert rows(W.run_distinct_authors_rollup(spark, base)) == rows(W.distinct_authors_rollup(arts, ships))
-    assert rows(W.run_monthly_fact_reference_counts(spark, base)) == rows(W.monthly_fact_reference_counts(n.kept, ships))
+    assert rows(W.run_monthly_fact_strict_months(spark, base)) == rows(W.monthly_fact_strict_months(n.kept, ships))
