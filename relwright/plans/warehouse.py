@@ -140,7 +140,10 @@ def build_warehouse(articles: DataFrame, authorships: DataFrame, out_dir: str, a
     """Write time_dimension and the fact (partitioned by year), replacing earlier contents."""
     overwrite(time_dimension(articles), os.path.join(out_dir, "time_dimension"))
     fact = journal_fact(monthly_fact(articles, authorships, author_cols))
-    return overwrite(fact, os.path.join(out_dir, "journal_fact"), partition_by=["year"]).select(
+    # The fact has one row per journal and month code, so clustering it by year first
+    # writes one file per year folder instead of one per task and year.
+    by_year = fact.repartition("year")
+    return overwrite(by_year, os.path.join(out_dir, "journal_fact"), partition_by=["year"]).select(
         "jfid", "issn", "tid", "year", "month", "num_articles", "num_authors"
     )
 
