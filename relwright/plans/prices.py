@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from relwright.operators.changes import highest_id, keyed_increment
 from relwright.operators.relational import dense_ids
 from relwright.session import fresh_dir, job_dir
-from relwright.sources.tables import append, overwrite, read_table
+from relwright.sources.tables import append, replace_table, read_table
 
 AS_OF = dt.date(2027, 1, 1)
 MONEY = "decimal(10,2)"
@@ -114,10 +114,10 @@ def journal_rows(judged: DataFrame, as_of: dt.date = AS_OF, start_after: int = 0
 def guarded_price_adjustment(requests, tracks, lines, out_dir: str, journal_dir: str, as_of=AS_OF):
     """Judge, write the new tracks and lines states, and append accepted changes to
     the journal. Returns (judged, journal)."""
-    judged = overwrite(judge_adjustments(requests, tracks, lines), os.path.join(out_dir, "requests"))
+    judged = replace_table(judge_adjustments(requests, tracks, lines), os.path.join(out_dir, "requests"))
     new_tracks, new_lines = apply_adjustments(judged, tracks, lines)
-    overwrite(new_tracks, os.path.join(out_dir, "tracks"))
-    overwrite(new_lines, os.path.join(out_dir, "invoice_lines"))
+    replace_table(new_tracks, os.path.join(out_dir, "tracks"))
+    replace_table(new_lines, os.path.join(out_dir, "invoice_lines"))
     spark = judged.sparkSession
     journal_path = os.path.join(journal_dir, "price_journal")
     from relwright.sources.tables import table_exists
@@ -133,8 +133,8 @@ def run_keyed_price_increment(spark, base):
     tracks, lines = read_table(spark, base, "tracks"), read_table(spark, base, "invoice_lines")
     updated, unmatched = keyed_price_increment(tracks, stand_in_deltas(lines))
     out = job_dir(spark, "price_increment")
-    overwrite(unmatched, os.path.join(out, "unmatched_deltas"))
-    stored = overwrite(updated, os.path.join(out, "tracks"))
+    replace_table(unmatched, os.path.join(out, "unmatched_deltas"))
+    stored = replace_table(updated, os.path.join(out, "tracks"))
     return stored.select("track_id", "unit_price", "matched")
 
 

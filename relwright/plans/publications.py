@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 from relwright.functions.dates import month_text_unrecognised, normalize_pub_date
 from relwright.operators.relational import dense_ids, keep_first, with_placeholder
 from relwright.session import checkpoint_dir, job_dir
-from relwright.sources.tables import overwrite, read_table, spread
+from relwright.sources.tables import read_current, read_table, replace_table, spread
 from relwright.sources.xml import element_text, first_text, parse_records, whole_number
 
 PLACEHOLDER_ISSN = "0000-0000"
@@ -320,20 +320,20 @@ def load_publications(raw: DataFrame, out_dir: str) -> DataFrame:
     every table reads the staged, already-deduplicated records.
     """
     spark = raw.sparkSession
-    staged = overwrite(kept_and_quarantined(parsed_records(raw)), os.path.join(out_dir, "_staged"))
-    overwrite(quarantine_from(staged), os.path.join(out_dir, "quarantine"))
+    staged = replace_table(kept_and_quarantined(parsed_records(raw)), os.path.join(out_dir, "_staged"))
+    replace_table(quarantine_from(staged), os.path.join(out_dir, "quarantine"))
     kept = kept_from(staged)
     occ = author_occurrences(kept)
-    overwrite(extract_journals(kept), os.path.join(out_dir, "journals"))
-    authors = overwrite(extract_authors(occ), os.path.join(out_dir, "authors"))
-    overwrite(extract_articles(kept), os.path.join(out_dir, "articles"))
-    overwrite(extract_authorships(kept, occ, authors), os.path.join(out_dir, "authorships"))
+    replace_table(extract_journals(kept), os.path.join(out_dir, "journals"))
+    authors = replace_table(extract_authors(occ), os.path.join(out_dir, "authors"))
+    replace_table(extract_articles(kept), os.path.join(out_dir, "articles"))
+    replace_table(extract_authorships(kept, occ, authors), os.path.join(out_dir, "authorships"))
     return written_summary(spark, out_dir)
 
 
 def written_summary(spark: SparkSession, out_dir: str) -> DataFrame:
     parts = [
-        spark.read.parquet(os.path.join(out_dir, t)).agg(F.count(F.lit(1)).alias("rows"))
+        read_current(spark, os.path.join(out_dir, t)).agg(F.count(F.lit(1)).alias("rows"))
         .select(F.lit(t).alias("table_name"), "rows")
         for t in PUBLICATION_TABLES
     ]
@@ -344,7 +344,7 @@ def written_summary(spark: SparkSession, out_dir: str) -> DataFrame:
 
 
 def read_normalised(spark: SparkSession, out_dir: str, table: str) -> DataFrame:
-    return spark.read.parquet(os.path.join(out_dir, table))
+    return read_current(spark, os.path.join(out_dir, table))
 
 
 # Runners over a folder of tables: (spark, base) -> DataFrame.
@@ -438,13 +438,13 @@ def load_publications_incremental(raw: DataFrame, out_dir: str, files_per_step:
         log.append(better, step)
         spark.createDataFrame([(f, step) for f in files], _done_schema()).write.mode("append").parquet(done_path)
     staged = log.current(spark).drop("record_key")
-    overwrite(quarantine_from(staged), os.path.join(out_dir, "quarantine"))
+    replace_table(quarantine_from(staged), os.path.join(out_dir, "quarantine"))
     kept = kept_from(staged)
     occ = author_occurrences(kept)
-    overwrite(extract_journals(kept), os.path.join(out_dir, "journals"))
-    authors = overwrite(extract_authors(occ), os.path.join(out_dir, "authors"))
-    overwrite(extract_articles(kept), os.path.join(out_dir, "articles"))
-    overwrite(extract_authorships(kept, occ, authors), os.path.join(out_dir, "authorships"))
+    replace_table(extract_journals(kept), os.path.join(out_dir, "journals"))
+    authors = replace_table(extract_authors(occ), os.path.join(out_dir, "authors"))
+    replace_table(extract_articles(kept), os.path.join(out_dir, "articles"))
+    replace_table(extract_authorships(kept, occ, authors), os.path.join(out_dir, "authorships"))
     return written_summary(spark, out_dir)
 
 

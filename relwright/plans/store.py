@@ -16,7 +16,7 @@ from relwright.functions.dates import months_between_calendar, utc_date
 from relwright.operators.relational import join_lookup
 from relwright.operators.stats import approx_trimmed_mean, round_ratio_half_up, trimmed_mean_cents
 from relwright.session import job_dir
-from relwright.sources.tables import add_column_if_missing, overwrite, read_table
+from relwright.sources.tables import add_column_if_missing, replace_table, read_table
 
 MS_PER_HOUR = 3_600_000
 MS_PER_MINUTE = 60_000
@@ -295,14 +295,14 @@ def run_large_invoices(spark, base):
 
 def run_apply_bulk_discount(spark, base):
     invoices, lines = _t(spark, base, "invoices", "invoice_lines")
-    stored = overwrite(apply_bulk_discount(invoices, lines), os.path.join(job_dir(spark, "bulk_discount"), "invoices"))
+    stored = replace_table(apply_bulk_discount(invoices, lines), os.path.join(job_dir(spark, "bulk_discount"), "invoices"))
     return stored.select("invoice_id", "total", "disc_price")
 
 
 def run_invoice_line_violations(spark, base):
     lines, invoices, tracks = _t(spark, base, "invoice_lines", "invoices", "tracks")
     bad = invoice_line_violations(lines, invoices, tracks)
-    return overwrite(bad, os.path.join(job_dir(spark, "invoice_lines_quarantine"), "violations"))
+    return replace_table(bad, os.path.join(job_dir(spark, "invoice_lines_quarantine"), "violations"))
 
 
 def run_buyers_in_countries(spark, base):

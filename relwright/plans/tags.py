@@ -12,7 +12,7 @@ from pyspark.sql import types as T
 from relwright.functions.tags import clean_name, reject_reason, tag_candidates
 from relwright.operators.relational import keep_first
 from relwright.session import checkpoint_dir, fresh_dir
-from relwright.sources.tables import read_or_empty, read_table, table_exists
+from relwright.sources.tables import read_or_empty, read_table, replace_table, table_exists
 
 ROOT = "root"
 
@@ -131,5 +131,5 @@ def run_tag_manifest(spark, base):
 def run_store_tagged_objects(spark, base):
     store = fresh_dir(spark, "tag_store")
     stored, rejected = store_tagged_objects(read_table(spark, base, "tagged_objects"), store)
-    rejected.write.mode("overwrite").parquet(os.path.join(store, "rejected"))
+    replace_table(rejected, os.path.join(store, "rejected"))
     return stored

@@ -18,7 +18,7 @@ from relwright.functions.dates import YEAR_CODE, grain_of, quarter_of, time_id
 from relwright.operators.relational import dense_ids
 from relwright.plans import publications as pubs
 from relwright.session import job_dir
-from relwright.sources.tables import overwrite
+from relwright.sources.tables import replace_table
 
 CELL = ["issn", "year", "month"]
 
@@ -138,12 +138,12 @@ def journal_fact(fact: DataFrame, dense: bool = False) -> DataFrame:
 
 def build_warehouse(articles: DataFrame, authorships: DataFrame, out_dir: str, author_cols=("aid",)) -> DataFrame:
     """Write time_dimension and the fact (partitioned by year), replacing earlier contents."""
-    overwrite(time_dimension(articles), os.path.join(out_dir, "time_dimension"))
+    replace_table(time_dimension(articles), os.path.join(out_dir, "time_dimension"))
     fact = journal_fact(monthly_fact(articles, authorships, author_cols))
     # The fact has one row per journal and month code, so clustering it by year first
     # writes one file per year folder instead of one per task and year.
     by_year = fact.repartition("year")
-    return overwrite(by_year, os.path.join(out_dir, "journal_fact"), partition_by=["year"]).select(
+    return replace_table(by_year, os.path.join(out_dir, "journal_fact"), partition_by=["year"]).select(
         "jfid", "issn", "tid", "year", "month", "num_articles", "num_authors"
     )
 

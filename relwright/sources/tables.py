@@ -1,8 +1,14 @@
-"""Parquet tables: read by name from a folder, define, overwrite and append."""
+"""Parquet tables: read by name from a folder, define, replace by version and append.
+
+A table that jobs replace is a folder of versions, ``<path>/v<time>``: each replacement
+writes a new version and readers take the newest finished one, so replacing a table
+never deletes the earlier contents.
+"""
 
 from __future__ import annotations
 
 import os
+import time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -17,13 +23,47 @@ def read_tables(spark: SparkSession, base: str, *names: str) -> list[DataFrame]:
     return [read_table(spark, base, n) for n in names]
 
 
-def overwrite(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
-    """Replace the table at ``path`` with ``df`` and return a reader of the stored rows."""
-    writer = df.write.mode("overwrite")
+def list_folders(spark: SparkSession, path: str) -> list[tuple[str, bool]]:
+    """(name, finished) for the folders directly under ``path``."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    root = jvm.org.apache.hadoop.fs.Path(path)
+    fs = root.getFileSystem(conf)
+    if not fs.exists(root):
+        return []
+    out = []
+    for status in fs.listStatus(root):
+        if status.isDirectory():
+            done = fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS"))
+            out.append((status.getPath().getName(), done))
+    return out
+
+
+def newest_version(spark: SparkSession, path: str) -> str | None:
+    """The folder of the newest finished version of the table at ``path``."""
+    names = sorted(n for n, done in list_folders(spark, path) if done and n.startswith("v") and n[1:].isdigit())
+    return os.path.join(path, names[-1]) if names else None
+
+
+def replace_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
+    """Write ``df`` as the new version of the table at ``path``; return a reader of it.
+
+    Earlier versions stay on disk; readers of ``path`` see the newest finished one.
+    """
+    target = os.path.join(path, f"v{time.time_ns():020d}")
+    writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    writer.parquet(target)
+    return df.sparkSession.read.parquet(target)
+
+
+def read_current(spark: SparkSession, path: str) -> DataFrame:
+    """The newest finished version of a table written with ``replace_table``."""
+    version = newest_version(spark, path)
+    if version is None:
+        raise FileNotFoundError(f"no finished version of the table at {path}")
+    return spark.read.parquet(version)
 
 
 def append(df: DataFrame, path: str) -> DataFrame:

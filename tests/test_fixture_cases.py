@@ -10,6 +10,7 @@ from relwright.plans import catalogue as C
 from relwright.plans import prices as PR
 from relwright.plans import store as S
 from relwright.plans import tags as TG
+from relwright.sources.tables import read_current
 
 D = decimal.Decimal
 
@@ -64,7 +65,7 @@ def test_guarded_adjustments(spark, tmp_path):
     assert got == {1: (True, None, D("3.00")), 2: (True, None, D("0.00")),
                    3: (False, "negative_price", D("2.00")), 9: (False, "track_unknown", None)}
     assert sorted((r.change_id, r.track_id) for r in journal.collect()) == [(1, 1), (2, 2)]
-    new_tracks = spark.read.parquet(str(tmp_path / "o" / "tracks"))
+    new_tracks = read_current(spark, str(tmp_path / "o" / "tracks"))
     assert {r.track_id: r.unit_price for r in new_tracks.collect()} == {1: D("3.00"), 2: D("0.00"), 3: D("2.00")}
     _, journal2 = PR.guarded_price_adjustment(requests, tracks, lines, str(tmp_path / "o2"), str(tmp_path / "j"))
     assert sorted(r.change_id for r in journal2.collect()) == [1, 2, 3, 4]

@@ -9,7 +9,7 @@ def test_define_write_append_round_trip(spark, tmp_path):
     schema = T.StructType([T.StructField("number", T.StringType()), T.StructField("length_min", T.IntegerType())])
     location = str(tmp_path / "modules")
     rows = spark.createDataFrame([("0001", 30), ("0002", None)], schema)
-    tables.overwrite(rows, location)
+    rows.write.parquet(location)
     declared = tables.define_table(spark, "catalogue_modules", schema, location)
     assert sorted(tuple(r) for r in declared.collect()) == [("0001", 30), ("0002", None)]
     tables.append(spark.createDataFrame([("0003", 5)], schema), location)
@@ -44,3 +44,13 @@ def test_xml_files_and_object_files(spark, tmp_path):
     (objects / "Dock.png #sea").write_bytes(b"xy")
     found = {r.name: bytes(r.content) for r in scan_objects(spark, str(objects)).collect()}
     assert found == {"Pier #sea.png": b"\x89PNG", "Dock.png #sea": b"xy"}
+
+
+def test_replacing_keeps_earlier_versions(spark, tmp_path):
+    path = str(tmp_path / "t")
+    first = tables.replace_table(spark.createDataFrame([(1,)], "x int"), path)
+    second = tables.replace_table(spark.createDataFrame([(2,), (3,)], "x int"), path)
+    assert [r.x for r in first.collect()] == [1]
+    assert sorted(r.x for r in tables.read_current(spark, path).collect()) == [2, 3]
+    assert second.count() == 2
+    assert len([n for n, done in tables.list_folders(spark, path) if done]) == 2
