@@ -15,14 +15,14 @@ def read_partitioned(spark: SparkSession, url: str, table: str, key: str, lower:
                            numPartitions=partitions, properties=properties or {})
 
 
-def write_table(df: DataFrame, url: str, table: str, mode: str = "overwrite", batch_size: int = 10000,
+def write_table(df: DataFrame, url: str, table: str, mode: str = "append", batch_size: int = 10000,
                 properties: dict | None = None) -> None:
     props = dict(properties or {})
     props.setdefault("batchsize", str(batch_size))
     df.write.jdbc(url, table, mode=mode, properties=props)
 
 
-def transfer(tables: dict[str, DataFrame], url: str, properties: dict | None = None) -> None:
-    """Copy each named frame into the warehouse database, replacing the table there."""
+def transfer(tables: dict[str, DataFrame], url: str, mode: str = "append", properties: dict | None = None) -> None:
+    """Copy each named frame into the warehouse database (``mode`` as for ``write.jdbc``)."""
     for name, df in tables.items():
-        write_table(df, url, name, "overwrite", properties=properties)
+        write_table(df, url, name, mode, properties=properties)
