@@ -90,6 +90,7 @@ def kept_and_quarantined(records: DataFrame) -> DataFrame:
     """
     ok = F.col("well_formed") & F.col("pmid").isNotNull()
     reason = F.when(~F.col("well_formed"), F.lit("malformed")).otherwise(F.lit("pmid_missing"))
+
     def key_of(pmid, file_name, record_no):
         return F.struct(pmid.alias("k_pmid"), file_name.alias("k_file"), record_no.alias("k_record"))
 
