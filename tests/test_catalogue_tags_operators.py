@@ -156,3 +156,36 @@ def test_trimmed_mean_ties_and_halves(spark):
     assert trimmed_mean_cents(df, "c").first()[0] == decimal.Decimal("3.62")
     approx = approx_trimmed_mean(df.select((F.col("c") / 100).alias("v")), "v").first()[0]
     assert abs(approx - 3.625) < 0.08
+
+
+def test_link_insert_tables_are_consistent(spark, data_root, tmp_path):
+    from relwright.sources.tables import read_current
+
+    base = os.path.join(data_root, "odd")
+    tables = [spark.read.parquet(os.path.join(base, f"{t}.parquet")) for t in ("author_modules", "course_authors", "modules")]
+    out = str(tmp_path / "links")
+    judged = C.apply_link_inserts(*tables, out)
+    accepted = read_current(spark, os.path.join(out, "author_modules"))
+    rejected = read_current(spark, os.path.join(out, "rejected_links"))
+    log = read_current(spark, os.path.join(out, "link_log"))
+    assert accepted.count() + rejected.count() == tables[0].count() == judged.count()
+    assert sorted(r.id for r in log.collect()) == list(range(1, accepted.count() + 1))
+    per_module = accepted.groupBy("amnumber").count().agg(F.max("count")).first()[0]
+    assert per_module <= C.MODULE_CAP
+    assert accepted.groupBy("amaid", "amnumber").count().filter("count > 1").count() == 0
+    assert rejected.filter(F.col("reason").isNull()).count() == 0
+
+
+def test_cascades_leave_no_orphans(spark, data_root):
+    base = os.path.join(data_root, "odd")
+    authors = spark.read.parquet(os.path.join(base, "course_authors.parquet"))
+    links = spark.read.parquet(os.path.join(base, "author_modules.parquet"))
+    modules = spark.read.parquet(os.path.join(base, "modules.parquet"))
+    kept_authors, kept_links = C.delete_authors_cascade(authors, links, F.col("affiliation") == "Contract")
+    gone = authors.filter(F.col("affiliation") == "Contract").select(F.col("aid").alias("amaid"))
+    assert kept_links.join(gone, "amaid").count() == 0
+    assert kept_authors.count() + gone.count() == authors.count()
+    kept_modules, kept_links = C.delete_modules_cascade(modules, links, F.col("length_min") < 10)
+    gone = modules.filter(F.col("length_min") < 10).select(F.col("number").alias("amnumber"))
+    assert kept_links.join(gone, "amnumber").count() == 0
+    assert kept_links.filter(F.col("amnumber").isNull()).count() == links.filter(F.col("amnumber").isNull()).count()
