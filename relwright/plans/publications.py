@@ -489,3 +489,33 @@ def journal_title_variants(kept: DataFrame) -> DataFrame:
 
 def run_journal_title_variants(spark: SparkSession, base: str) -> DataFrame:
     return journal_title_variants(Normalised(raw_records(spark, base)).kept)
+
+
+def late_file_report(records: DataFrame) -> DataFrame:
+    """Pmids whose kept record depends on arrival time rather than file order.
+
+    The kept record is the first usable one by (received_at, file_name, record_no); a
+    file that arrives late can change it. For every pmid whose kept record differs from
+    the one that file order alone, (file_name, record_no), would choose, one row: the
+    kept record's file and position, the file-order choice, and the kept record's
+    received_at. Both choices are partially aggregated per pmid, then joined on pmid.
+    """
+    ok = usable(records).select("pmid", *ARRIVAL_ORDER)
+    by_time = ok.groupBy("pmid").agg(F.min(F.struct(*[F.col(c) for c in ARRIVAL_ORDER])).alias("t"))
+    by_name = ok.groupBy("pmid").agg(F.min(F.struct("file_name", "record_no")).alias("n"))
+    return (
+        by_time.join(by_name, "pmid")
+        .filter((F.col("t.file_name") != F.col("n.file_name")) | (F.col("t.record_no") != F.col("n.record_no")))
+        .select(
+            "pmid",
+            F.col("t.file_name").alias("kept_file"),
+            F.col("t.record_no").alias("kept_record_no"),
+            F.col("t.received_at").alias("kept_received_at"),
+            F.col("n.file_name").alias("file_order_file"),
+            F.col("n.record_no").alias("file_order_record_no"),
+        )
+    )
+
+
+def run_late_file_report(spark: SparkSession, base: str) -> DataFrame:
+    return late_file_report(parsed_records(raw_records(spark, base)))

@@ -193,3 +193,24 @@ def test_counting_authors_by_name_equals_by_id(spark, data_root, folder):
     assert rows(W.run_monthly_journal_fact(spark, base)) == rows(W.monthly_fact(arts, ships))
     assert rows(W.run_distinct_authors_rollup(spark, base)) == rows(W.distinct_authors_rollup(arts, ships))
     assert rows(W.run_monthly_fact_strict_months(spark, base)) == rows(W.monthly_fact_strict_months(n.kept, ships))
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_late_file_report_by_hand(spark, data_root, folder):
+    base = os.path.join(data_root, folder)
+    pdf = pq.read_table(os.path.join(base, "article_xml.parquet")).to_pandas()
+    exp = O.normalise(zip(pdf.file_name, pdf.record_no, pdf.received_at, pdf.xml))
+    by_time, by_name = {}, {}
+    for (f, n), (t, p) in exp["parsed"].items():
+        if p is None or p["pmid"] is None:
+            continue
+        pm = p["pmid"]
+        if pm not in by_time or (t, f, n) < by_time[pm]:
+            by_time[pm] = (t, f, n)
+        if pm not in by_name or (f, n) < by_name[pm]:
+            by_name[pm] = (f, n)
+    want = {pm: (by_time[pm][1], by_time[pm][2], by_name[pm][0], by_name[pm][1])
+            for pm in by_time if by_time[pm][1:] != by_name[pm]}
+    got = {r.pmid: (r.kept_file, r.kept_record_no, r.file_order_file, r.file_order_record_no)
+           for r in P.run_late_file_report(spark, base).collect()}
+    assert got == want
