@@ -41,7 +41,10 @@ def parsed_records(raw: DataFrame) -> DataFrame:
     j = d["Journal"]
     ji = j["JournalIssue"]
     al = d["AuthorList"]
-    ok = rec["_corrupt_record"].isNull()
+    # The parser stops at the end of the root element, so text after it (which makes a
+    # document not well-formed) is checked here: the record must end with the root.
+    ends_with_root = F.col("xml").rlike(r"(</Article\s*>|<Article(\s[^>]*)?/>)\s*$")
+    ok = rec["_corrupt_record"].isNull() & ends_with_root
 
     def parsed(c):
         return F.when(ok, c)

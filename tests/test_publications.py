@@ -214,3 +214,25 @@ def test_late_file_report_by_hand(spark, data_root, folder):
     got = {r.pmid: (r.kept_file, r.kept_record_no, r.file_order_file, r.file_order_record_no)
            for r in P.run_late_file_report(spark, base).collect()}
     assert got == want
+
+
+def test_text_after_the_root_is_not_well_formed(spark):
+    import xml.etree.ElementTree as ET
+
+    # made-up damaged records: text after the root, a trailing newline, self-closed roots
+    cases = ['<Article PMID="6"><PubDetails><ArticleTitle>a</ArticleTitle></PubDetails></Article><junk>',
+             '<Article PMID="6"><PubDetails><ArticleTitle>a</ArticleTitle></PubDetails></Article>  \n',
+             '<Article PMID="7"/>', '<Article PMID="8"></Article >', '<Article PMID="9"></Article>x']
+    raw = spark.createDataFrame([("f", i, 0, c) for i, c in enumerate(cases)],
+                                "file_name string, record_no int, t long, xml string").select(
+        "file_name", "record_no", F.timestamp_seconds("t").alias("received_at"), "xml")
+    got = {r.record_no: r.well_formed for r in P.parse_article_xml(raw).collect()}
+
+    def strict(text):
+        try:
+            ET.fromstring(text)
+            return True
+        except ET.ParseError:
+            return False
+
+    assert got == {i: strict(c) for i, c in enumerate(cases)}
