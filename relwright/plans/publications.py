@@ -18,8 +18,8 @@ from pyspark.sql import types as T
 
 from relwright.functions.dates import month_text_unrecognised, normalize_pub_date
 from relwright.operators.relational import dense_ids, keep_first, with_placeholder
-from relwright.session import checkpoint_dir, job_dir
-from relwright.sources.tables import read_current, read_table, replace_table, spread
+from relwright.session import job_dir
+from relwright.sources.tables import read_current, read_table, replace_table, spread, stage
 from relwright.sources.xml import element_text, first_text, parse_records, whole_number
 
 PLACEHOLDER_ISSN = "0000-0000"
@@ -283,8 +283,7 @@ class Normalised:
         self.records = parsed_records(raw)
         # Parsing is the costly step: parse and choose the kept records once, then
         # cut the lineage so every table derived below reads the checkpoint.
-        checkpoint_dir(raw.sparkSession)
-        self.staged = kept_and_quarantined(self.records).checkpoint(eager=True)
+        self.staged = stage(kept_and_quarantined(self.records), "kept-records")
         self.kept = kept_from(self.staged)
         self._occ = None
         self._authors = None

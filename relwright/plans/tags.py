@@ -11,8 +11,8 @@ from pyspark.sql import types as T
 
 from relwright.functions.tags import clean_name, reject_reason, tag_candidates
 from relwright.operators.relational import keep_first
-from relwright.session import checkpoint_dir, fresh_dir
-from relwright.sources.tables import read_or_empty, read_table, replace_table, table_exists
+from relwright.session import fresh_dir
+from relwright.sources.tables import read_or_empty, read_table, replace_table, stage, table_exists
 
 ROOT = "root"
 
@@ -99,8 +99,7 @@ def store_tagged_objects(objects: DataFrame, store: str, root: str = ROOT) -> tu
     new = copies.join(existing.select("tag", "clean_name"), ["tag", "clean_name"], "left_anti")
     if table_exists(spark, entries):
         # Cut the read of the store before appending to it.
-        checkpoint_dir(spark)
-        new = new.checkpoint(eager=True)
+        new = stage(new, "tag-store-new")
     # Grouped by tag through range partitioning and sorting rather than one folder per
     # tag: tag counts are heavy-tailed and unbounded, and Parquet min/max statistics
     # on the sorted tag column still let a reader skip other tags' row groups.

@@ -126,3 +126,18 @@ def define_table(spark: SparkSession, name: str, schema: T.StructType, location:
         spark.sql(f"DROP TABLE IF EXISTS {name}")
     spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({columns}) USING parquet LOCATION '{location}'")
     return spark.table(name)
+
+
+def stage(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` as Parquet in the shared checkpoint folder and read it back.
+
+    Cuts the lineage like ``checkpoint()``, so reruns of later tasks start from the
+    stored rows, but later reads prune columns and push filters into the files. Every
+    call writes a new folder.
+    """
+    from relwright.session import checkpoint_dir
+
+    spark = df.sparkSession
+    target = os.path.join(checkpoint_dir(spark), f"{label}-{time.time_ns():020d}")
+    df.write.mode("errorifexists").parquet(target)
+    return spark.read.parquet(target)

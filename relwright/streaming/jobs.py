@@ -18,8 +18,8 @@ from relwright.plans import publications as P
 from relwright.plans import tags as TG
 from relwright.plans import warehouse as W
 from relwright.plans.store import line_amount
-from relwright.session import checkpoint_dir, fresh_dir
-from relwright.sources.tables import read_table
+from relwright.session import fresh_dir
+from relwright.sources.tables import read_table, stage
 from relwright.streaming.state import ChangeLog, file_stream, run_to_end
 
 RAW_SCHEMA = "file_name string, record_no int, received_at timestamp, xml string"
@@ -102,8 +102,7 @@ def monthly_fact_sink(state_dir: str):
         spark = changed.sparkSession
         log = records_log(spark, state_dir)
         facts = ChangeLog(os.path.join(state_dir, "fact"), FACT_SCHEMA, W.CELL)
-        checkpoint_dir(spark)
-        changed_kept = P.kept_from(changed).checkpoint(eager=True)
+        changed_kept = stage(P.kept_from(changed), "changed-records")
         before = P.kept_from(log.current(spark, before=batch_id).drop("record_key"))
         moved = changed_kept.select("pmid")
         touched = (
@@ -181,8 +180,7 @@ def link_sink(state_dir: str, authors: DataFrame, modules: DataFrame):
         accepted = before.filter("accepted").select(*C.LINK_COLUMNS)
         fresh = batch.select(*C.LINK_COLUMNS).join(before.select("link_seq"), "link_seq", "left_anti")
         out = C.judge_links(fresh, authors, modules, existing=accepted)
-        checkpoint_dir(spark)
-        out = out.checkpoint(eager=True)
+        out = stage(out, "judged-links")
         judged.append(out, batch_id)
         # Accepted links are at most the cap per module, so counting them is cheap.
         log = ChangeLog(os.path.join(state_dir, "link_log"), LOG_SCHEMA, ["id"])
