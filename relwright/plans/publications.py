@@ -43,7 +43,9 @@ def parsed_records(raw: DataFrame) -> DataFrame:
     al = d["AuthorList"]
     # The parser stops at the end of the root element, so text after it (which makes a
     # document not well-formed) is checked here: the record must end with the root.
-    ends_with_root = F.col("xml").rlike(r"(</Article\s*>|<Article(\s[^>]*)?/>)\s*$")
+    tail = F.expr("right(xml, 64)")
+    self_closed = F.when(tail.rlike(r"/>\s*$"), F.col("xml").rlike(r"^\s*<Article(\s[^>]*)?/>\s*$"))
+    ends_with_root = tail.rlike(r"</Article\s*>\s*$") | F.coalesce(self_closed, F.lit(False))
     ok = rec["_corrupt_record"].isNull() & ends_with_root
 
     def parsed(c):
