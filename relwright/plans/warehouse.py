@@ -311,3 +311,7 @@ def run_top_journals_from_xml(spark: SparkSession, base: str) -> DataFrame:
     fact = build_warehouse(articles, authorships, job_dir(spark, "warehouse_for_report"))
     year_rows = fact.filter(F.col("month") == YEAR_CODE).select("issn", "year", "num_articles")
     return top_journals(year_rows)
+
+
+def run_time_hierarchy(spark: SparkSession, base: str) -> DataFrame:
+    return time_hierarchy(time_dimension(_norm(spark, base).articles()))
