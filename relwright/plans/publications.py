@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 from relwright.functions.dates import month_text_unrecognised, normalize_pub_date
 from relwright.operators.relational import dense_ids, keep_first, with_placeholder
 from relwright.session import job_dir
-from relwright.sources.tables import read_current, read_table, replace_table, spread, stage
+from relwright.sources.tables import read_current, read_table, replace_table, stage
 from relwright.sources.xml import element_text, first_text, parse_records, whole_number
 
 PLACEHOLDER_ISSN = "0000-0000"
@@ -28,6 +28,7 @@ MISSING_NAME = "None"
 RECORD_KEY = ["file_name", "record_no"]
 ARRIVAL_ORDER = ["received_at", "file_name", "record_no"]
 TITLE_PATH = "/Article/PubDetails/ArticleTitle"
+JOURNAL_TITLE_PATH = "/Article/PubDetails/Journal/Title"
 
 
 def parsed_records(raw: DataFrame) -> DataFrame:
@@ -35,18 +36,13 @@ def parsed_records(raw: DataFrame) -> DataFrame:
 
     Parsed columns are null when the record is not well-formed.
     """
-    p = parse_records(spread(raw.select("file_name", "record_no", "received_at", "xml")))
+    p = parse_records(raw.select("file_name", "record_no", "received_at", "xml"))
     rec = F.col("rec")
     d = rec["PubDetails"]
     j = d["Journal"]
     ji = j["JournalIssue"]
     al = d["AuthorList"]
-    # The parser stops at the end of the root element, so text after it (which makes a
-    # document not well-formed) is checked here: the record must end with the root.
-    tail = F.expr("right(xml, 64)")
-    self_closed = F.when(tail.rlike(r"/>\s*$"), F.col("xml").rlike(r"^\s*<Article(\s[^>]*)?/>\s*$"))
-    ends_with_root = tail.rlike(r"</Article\s*>\s*$") | F.coalesce(self_closed, F.lit(False))
-    ok = rec["_corrupt_record"].isNull() & ends_with_root
+    ok = F.col("well_formed")
 
     def parsed(c):
         return F.when(ok, c)
@@ -62,7 +58,7 @@ def parsed_records(raw: DataFrame) -> DataFrame:
         parsed(F.exists(j["ISSN"], lambda x: x["_IssnType"].isNull())).alias("issn_type_gap"),
         parsed(first_text(ji["Volume"])).alias("volume"),
         parsed(first_text(ji["Issue"])).alias("issue"),
-        parsed(j["Title"]).alias("journal_title"),
+        parsed(element_text(F.col("xml"), j["Title"], JOURNAL_TITLE_PATH)).alias("journal_title"),
         parsed(j["ISOAbbreviation"]).alias("iso_abbr"),
         parsed(element_text(F.col("xml"), d["ArticleTitle"], TITLE_PATH)).alias("article_title"),
         parsed(ji["PubDate"]).alias("pub_date"),
@@ -176,16 +172,6 @@ def validate_article_xml(raw: DataFrame) -> DataFrame:
     )
 
 
-def quarantine(records: DataFrame) -> DataFrame:
-    """Distinct records that are not usable, with reason 'malformed' or 'pmid_missing'."""
-    reason = F.when(~F.col("well_formed"), F.lit("malformed")).otherwise(F.lit("pmid_missing"))
-    return (
-        records.filter(~F.col("well_formed") | F.col("pmid").isNull())
-        .select(*RECORD_KEY, reason.alias("reason"))
-        .dropDuplicates(RECORD_KEY)
-    )
-
-
 def extract_journals(kept: DataFrame) -> DataFrame:
     """One journal per first ISSN, fields from the smallest pmid, plus the placeholder."""
     picked = (

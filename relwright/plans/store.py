@@ -302,7 +302,11 @@ def run_apply_bulk_discount(spark, base):
 def run_invoice_line_violations(spark, base):
     lines, invoices, tracks = _t(spark, base, "invoice_lines", "invoices", "tracks")
     bad = invoice_line_violations(lines, invoices, tracks)
-    return replace_table(bad, os.path.join(job_dir(spark, "invoice_lines_quarantine"), "violations"))
+    out = job_dir(spark, "invoice_lines_quarantine")
+    found = replace_table(bad, os.path.join(out, "violations"))
+    broken = lines.join(found.select("invoice_line_id").distinct(), "invoice_line_id", "left_semi")
+    replace_table(broken, os.path.join(out, "invoice_lines"))
+    return found
 
 
 def run_buyers_in_countries(spark, base):

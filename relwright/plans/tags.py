@@ -100,10 +100,11 @@ def store_tagged_objects(objects: DataFrame, store: str, root: str = ROOT) -> tu
     if table_exists(spark, entries):
         # Cut the read of the store before appending to it.
         new = stage(new, "tag-store-new")
+    # Ranges of tag and name, so that a popular tag is written by many tasks.
     # Grouped by tag through range partitioning and sorting rather than one folder per
     # tag: tag counts are heavy-tailed and unbounded, and Parquet min/max statistics
     # on the sorted tag column still let a reader skip other tags' row groups.
-    new.repartitionByRange("tag").sortWithinPartitions("tag", "clean_name").write.mode("append").parquet(entries)
+    new.repartitionByRange("tag", "clean_name").sortWithinPartitions("tag", "clean_name").write.mode("append").parquet(entries)
     stored = spark.read.parquet(entries).select("tag", "clean_name", "index_path", "content")
     rejected = clean_object_names(objects).filter(F.col("reason").isNotNull()).select("path", "reason")
     return stored, rejected

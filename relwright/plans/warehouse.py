@@ -104,35 +104,34 @@ def time_dimension(articles: DataFrame) -> DataFrame:
 def time_hierarchy(time_dim: DataFrame) -> DataFrame:
     """(tid, parent_tid, parent_grain): each month member with its year and quarter.
 
+    Month 0, the articles of a year whose month is unknown, belongs to the year alone.
+
     The parents follow from the ids (year * 100 + code), so this is a projection and an
     explode, not a range join of the dimension with itself; only parents present in
     the dimension are kept (a semi-join on the small dimension).
     """
-    months = time_dim.filter(F.col("month").between(1, 12))
+    months = time_dim.filter(F.col("month").between(0, 12))
     year_parent = time_id(F.col("year"), F.lit(YEAR_CODE))
     quarter_parent = time_id(F.col("year"), quarter_of(F.col("month")) + 13)
     parents = months.select(
         "tid",
-        F.explode(F.array(
+        F.explode(F.array_compact(F.array(
             F.struct(year_parent.alias("parent_tid"), F.lit("year").alias("parent_grain")),
-            F.struct(quarter_parent.alias("parent_tid"), F.lit("quarter").alias("parent_grain")),
-        )).alias("p"),
+            F.when(F.col("month") > 0, F.struct(quarter_parent.alias("parent_tid"), F.lit("quarter").alias("parent_grain"))),
+        ))).alias("p"),
     ).select("tid", "p.*")
     present = time_dim.select(F.col("tid").alias("parent_tid"))
     return parents.join(present, "parent_tid", "left_semi").select("tid", "parent_tid", "parent_grain")
 
 
-def journal_fact(fact: DataFrame, dense: bool = False) -> DataFrame:
+def journal_fact(fact: DataFrame) -> DataFrame:
     """The warehouse fact at all grains with a surrogate key ``jfid``.
 
-    jfid is unique per row; it is taken from the task and row position, which needs no
-    extra pass. ``dense=True`` numbers rows 1..n in (issn, year, month) order instead.
+    Rows are numbered 1..n in (issn, year, month) order, so a task that runs again gives
+    its rows the same keys.
     """
     grains = all_grains(fact).withColumn("tid", time_id(F.col("year"), F.col("month")))
-    if dense:
-        keyed = dense_ids(grains, CELL, "jfid")
-    else:
-        keyed = grains.withColumn("jfid", F.monotonically_increasing_id())
+    keyed = dense_ids(grains, CELL, "jfid")
     return keyed.select("jfid", "issn", "tid", "year", "month", "num_articles", "num_authors")
 
 

@@ -41,7 +41,7 @@ def checkpoint_dir(spark: SparkSession) -> str:
     so that ``DataFrame.checkpoint()`` works the same way in tests and on a cluster.
     """
     sc = spark.sparkContext
-    current = _conf(spark, "spark.checkpoint.dir") or sc.getCheckpointDir()
+    current = sc.getCheckpointDir() or _conf(spark, "spark.checkpoint.dir")
     if current:
         if not sc.getCheckpointDir():
             sc.setCheckpointDir(current)
@@ -52,6 +52,10 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
 
 def _warehouse(spark: SparkSession) -> str:
+    """The warehouse; without one, a folder in the working directory, which only a local master shares with its tasks."""
+    sc = spark.sparkContext
+    if not sc.getConf().contains("spark.sql.warehouse.dir") and not sc.master.startswith("local"):
+        raise ValueError(f"set spark.checkpoint.dir and {STORE_CONF} to shared folders")
     return _conf(spark, "spark.sql.warehouse.dir") or os.path.abspath("spark-warehouse")
 
 

@@ -100,20 +100,6 @@ def add_column_if_missing(df: DataFrame, name: str, dtype: T.DataType) -> DataFr
     return df.withColumn(name, F.lit(None).cast(dtype))
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a frame that arrives in fewer partitions than the cluster has cores.
-
-    Large inputs already arrive in many splits and are returned unchanged; a small
-    table stored as one file is split so CPU-heavy parsing uses every core.
-    """
-    if df.isStreaming:
-        return df
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 def define_table(spark: SparkSession, name: str, schema: T.StructType, location: str,
                  replace: bool = False) -> DataFrame:
     """Declare a typed Parquet table ``name`` stored at ``location`` if it is absent.

@@ -82,16 +82,40 @@ XML_OPTIONS = {
 }
 
 
-def parse_records(records: DataFrame, xml_col: str = "xml", out: str = "rec") -> DataFrame:
-    """Add the parsed record struct ``out`` next to the raw columns, parsing each text once.
+#: A record between an outer element's start and a mark for its end. What the record's own
+#: element does not hold shows up as a second element, as text, or by hiding the mark.
+WRAPPED_SCHEMA = T.StructType([
+    T.StructField("Article", T.ArrayType(ARTICLE_SCHEMA)),
+    T.StructField("end-of-record", T.StringType()),
+    T.StructField("xs_any", T.ArrayType(T.StringType())),
+    T.StructField("_VALUE", T.StringType()),
+    T.StructField("_corrupt_record", T.StringType()),
+])
+#: An XML declaration and a document type, which may stand only before the root.
+PROLOG = r"^(<\?xml\s[^>]*\?>)?(\s*<!DOCTYPE[^>\[]*(\[[^\]]*\])?\s*>)?"
+
+
+def parse_records(records: DataFrame, xml_col: str = "xml") -> DataFrame:
+    """Add ``rec``, the parsed record, and ``well_formed`` next to the raw columns, parsing each text once.
+
+    A text is well-formed when the parser accepts it to its end and it holds exactly one
+    root element with nothing but blanks, comments and processing instructions around it.
+    ``rec`` is null unless that root is an Article.
 
     The parse sits inside a one-element ``explode``: the optimizer pushes filters
     through plain projections, which would copy the parse into every filter on a
     parsed field, but it does not push them below a generator that produces the
     filtered column.
     """
-    parsed = F.from_xml(F.col(xml_col), ARTICLE_SCHEMA, XML_OPTIONS)
-    return records.select("*", F.explode(F.array(parsed)).alias(out))
+    wrapped = F.concat(F.lit("<record>"), F.regexp_replace(xml_col, PROLOG, ""), F.lit("<end-of-record/></record>"))
+    parsed = records.select("*", F.explode(F.array(F.from_xml(wrapped, WRAPPED_SCHEMA, XML_OPTIONS))).alias("_doc"))
+    doc = F.col("_doc")
+    roots = F.coalesce(F.size(doc["Article"]), F.lit(0)) + F.coalesce(F.size(doc["xs_any"]), F.lit(0))
+    whole = (
+        doc["_corrupt_record"].isNull() & doc["end-of-record"].isNotNull() & (roots == 1)
+        & (F.trim(F.coalesce(doc["_VALUE"], F.lit(""))) == "")
+    )
+    return parsed.select("*", first_text(doc["Article"]).alias("rec"), F.coalesce(whole, F.lit(False)).alias("well_formed")).drop("_doc")
 
 
 def scan_xml_files(spark: SparkSession, paths: str | list[str], row_tag: str = "Article") -> DataFrame:

@@ -164,10 +164,10 @@ def test_link_insert_tables_are_consistent(spark, data_root, tmp_path):
     base = os.path.join(data_root, "odd")
     tables = [spark.read.parquet(os.path.join(base, f"{t}.parquet")) for t in ("author_modules", "course_authors", "modules")]
     out = str(tmp_path / "links")
-    judged = C.apply_link_inserts(*tables, out)
+    judged = C.apply_link_inserts(*tables, out, out)
     accepted = read_current(spark, os.path.join(out, "author_modules"))
     rejected = read_current(spark, os.path.join(out, "rejected_links"))
-    log = read_current(spark, os.path.join(out, "link_log"))
+    log = spark.read.parquet(os.path.join(out, "link_log"))
     assert accepted.count() + rejected.count() == tables[0].count() == judged.count()
     assert sorted(r.id for r in log.collect()) == list(range(1, accepted.count() + 1))
     per_module = accepted.groupBy("amnumber").count().agg(F.max("count")).first()[0]
@@ -189,3 +189,20 @@ def test_cascades_leave_no_orphans(spark, data_root):
     gone = modules.filter(F.col("length_min") < 10).select(F.col("number").alias("amnumber"))
     assert kept_links.join(gone, "amnumber").count() == 0
     assert kept_links.filter(F.col("amnumber").isNull()).count() == links.filter(F.col("amnumber").isNull()).count()
+
+
+def test_logs_run_on_over_batches(spark, tmp_path):
+    first = spark.createDataFrame([("0000000001", "A", 5), ("0000000002", "B", 5)], "number string, title string, length_min int")
+    second = spark.createDataFrame([("0000000000", "C", 5)], first.schema)
+    path = str(tmp_path / "module_log")
+    C.append_log(C.module_log, first, path)
+    log = C.append_log(C.module_log, second, path)
+    assert sorted((r.id, r.info) for r in log.collect()) == [(1, "0000000001-A"), (2, "0000000002-B"), (3, "0000000000-C")]
+
+
+def test_popular_tag_is_split(spark, tmp_path):
+    rows = [(f"/in/{i:04}", f"name{i:04} #hot.txt", b"x" * 2000) for i in range(400)] + [("/in/z", "other #cold.txt", b"y")]
+    objects = spark.createDataFrame(rows, "path string, name string, content binary")
+    stored, _ = TG.store_tagged_objects(objects, str(tmp_path / "store"))
+    files = {r[0] for r in stored.filter("tag like '%hot%'").select(F.input_file_name()).distinct().collect()}
+    assert stored.count() == 401 and len(files) > 1

@@ -177,7 +177,9 @@ def test_journal_title_variants_by_hand(spark, data_root):
 def test_time_hierarchy(six):
     td = W.time_dimension(six.articles())
     got = {(r.tid, r.parent_tid) for r in W.time_hierarchy(td).collect()}
-    assert got == {(200101, 200113), (200101, 200114), (200102, 200113), (200102, 200114),
+    unknown = {(r.tid, r.tid + 13) for r in td.filter("month = 0").collect()}  # the year alone
+    assert {x for x in got if x[0] % 100 == 0} == unknown
+    assert got - unknown == {(200101, 200113), (200101, 200114), (200102, 200113), (200102, 200114),
                    (200107, 200113), (200107, 200116), (200312, 200313), (200312, 200317)}
 
 
@@ -223,6 +225,9 @@ def test_text_after_the_root_is_not_well_formed(spark):
     cases = ['<Article PMID="6"><PubDetails><ArticleTitle>a</ArticleTitle></PubDetails></Article><junk>',
              '<Article PMID="6"><PubDetails><ArticleTitle>a</ArticleTitle></PubDetails></Article>  \n',
              '<Article PMID="7"/>', '<Article PMID="8"></Article >', '<Article PMID="9"></Article>x']
+    good = cases[1].strip()
+    cases += [good + " " * 70, good + "<!-- end -->", '<?xml version="1.0"?><Article PMID="7"/>', good + good,
+              '<?xml version="1.0"?>\n' + good, ' <?xml version="1.0"?>' + good, good + "</record>", good + "<Other/>", ""]
     raw = spark.createDataFrame([("f", i, 0, c) for i, c in enumerate(cases)],
                                 "file_name string, record_no int, t long, xml string").select(
         "file_name", "record_no", F.timestamp_seconds("t").alias("received_at"), "xml")
