@@ -14,17 +14,17 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from relwright.llm.subwords import is_held_out
+from relwright.llm.subwords import is_held_out, sample_evenly
 from relwright.sources.tables import read_table
 
 HIDDEN = 4
 #: Bytes in a window and windows run at once: in training, and in scoring.
 TRAINED, BATCH, STEPS = 64, 96, 400
 SCORED, LANES = 256, 1024
-#: Labelled texts taken for each language, chosen by hash, and the longest taken, in bytes.
+#: Labelled texts taken for each language, give or take chance, chosen by hash, and the longest taken, in bytes.
 LABELLED, LONGEST = 150, 1 << 16
 UNKNOWN = "und"
 LETTER = re.compile(r"[^\W\d_]")
@@ -153,10 +153,10 @@ def fit(texts: list[str], languages: list[str], steps: int = STEPS, seed: int =
 
 
 def train(labelled: DataFrame, most: int = LABELLED) -> Network:
-    """Fit to rows (text, lang), up to ``most`` texts of each language and none over LONGEST bytes; nulls are left out."""
-    rows = labelled.select("text", "lang").filter((F.octet_length("text") <= LONGEST) & F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-    place = Window.partitionBy("lang").orderBy(F.xxhash64("text"), "text")
-    rows = rows.withColumn("place", F.row_number().over(place)).filter(F.col("place") <= most).orderBy("lang", "place").collect()
+    """Fit to rows (doc_id, text, lang), about ``most`` texts of each language and none over LONGEST bytes; nulls are left out."""
+    rows, _ = sample_evenly(labelled.select("doc_id", "text", "lang"), "lang", "doc_id", most)
+    rows = rows.filter((F.octet_length("text") <= LONGEST) & F.col("text").rlike(r"\p{L}")).select("text", "lang").collect()
+    rows.sort(key=lambda r: (r["lang"], r["text"]))
     return fit([r["text"] for r in rows], [r["lang"] for r in rows])
 
 

@@ -17,8 +17,7 @@ def train_quality(docs: DataFrame, labels: DataFrame) -> Model:
 
     Letter case counts, as shouting is a mark of bad texts.
     """
-    rows = docs.select("doc_id", "text").filter(~is_held_out("doc_id")).join(labels.select("doc_id", F.col("quality").alias("label")), "doc_id")
-    return train(rows, Subwords((2, 3, 4), lower=False, word_grams=True))
+    return train(docs, labels, "quality", Subwords((2, 3, 4), lower=False, word_grams=True))
 
 
 def run_score_quality(spark: SparkSession, folder: str) -> DataFrame:

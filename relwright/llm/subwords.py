@@ -18,8 +18,8 @@ from relwright.llm.words import NOT_BLANK, ngram_hashes, word_hashes
 
 BITS = 18
 DIMENSION = 12
-#: Labelled rows of either class that a training run takes at most, chosen by hash, and
-#: the longest text it takes, in bytes. Scoring has no such bounds.
+#: Labelled rows of either class that a training run takes, give or take chance, chosen by
+#: hash, and the longest text it takes, in bytes. Scoring has no such bounds.
 LABELLED, LONGEST = 2500, 1 << 16
 
 
@@ -102,22 +102,39 @@ def is_held_out(key: str) -> Column:
     return F.coalesce(F.crc32(F.col(key).cast("string").cast("binary")) % 5 == 0, F.lit(False))
 
 
-def train(labelled: DataFrame, subwords: Subwords, most: int = LABELLED) -> Model:
-    """Fit a model to rows (text, label 0 or 1), up to ``most`` of either label.
+def sample_evenly(rows: DataFrame, label: str, key: str, most: int, labels: int = 256) -> tuple[DataFrame, dict]:
+    """About ``most`` rows of each label, chosen by the hash of ``key``, and the rows each label has.
 
-    Left out are null texts and labels and texts over LONGEST bytes. The odds are set back
-    to the labels' true shares afterwards. Without rows of both labels every text scores
-    what the one label says, or 0.5 when there is none.
+    A row is chosen by itself, so nothing is sorted or shuffled. Null labels are left out,
+    and all but the ``labels`` most frequent ones.
     """
-    rows = labelled.select("text", F.col("label").cast("int").alias("label")).filter("text is not null and label in (0, 1)")
-    shares = {r["label"]: r["count"] for r in rows.groupBy("label").count().collect()}
-    if len(shares) < 2:
-        return Model(subwords, bias=next((10.0 if k else -10.0 for k in shares), 0.0))
-    short = rows.filter(F.octet_length("text") <= LONGEST)
-    picked = [r for k in (0, 1) for r in short.filter(F.col("label") == k).orderBy(F.xxhash64("text"), "text").limit(most).collect()]
-    model = fit(subwords, [r["text"] for r in picked], [r["label"] for r in picked])
-    ones = sum(r["label"] for r in picked)
-    model.bias += float(np.log(shares[1] / shares[0]) - np.log(max(1, ones) / max(1, len(picked) - ones)))
+    counts = rows.filter(F.col(label).isNotNull()).groupBy(label).count().orderBy(F.desc("count"), label).limit(labels)
+    shares = {r[label]: r["count"] for r in counts.collect()}
+    place = F.pmod(F.xxhash64(key, F.lit(7)), F.lit(1 << 30)) / (1 << 30)
+    chosen = F.lit(False)
+    for value, count in shares.items():
+        chosen = chosen | ((F.col(label) == value) & (place < most / count))
+    return rows.filter(chosen), shares
+
+
+def train(docs: DataFrame, labels: DataFrame, label: str, subwords: Subwords, most: int = LABELLED) -> Model:
+    """Fit a model to the texts of ``docs`` that ``labels`` (doc_id, and ``label`` 0 or 1) marks, without those held out.
+
+    The labels are sampled first, so only a bounded number of texts leaves its place. Left
+    out are null texts and texts over LONGEST bytes. The odds are set back to the labels'
+    true shares afterwards. Without texts of both labels every text scores what the one
+    label says, or 0.5 when there is none.
+    """
+    marked = labels.select("doc_id", F.col(label).cast("int").alias("label")).filter(~is_held_out("doc_id") & F.col("label").isin(0, 1))
+    picked, shares = sample_evenly(marked, "label", "doc_id", most)
+    short = docs.select("doc_id", "text").filter(F.octet_length("text") <= LONGEST)
+    rows = short.join(F.broadcast(picked), "doc_id").select("text", "label").collect()
+    rows.sort(key=lambda r: (r["label"], r["text"]))
+    ones = sum(r["label"] for r in rows)
+    if ones in (0, len(rows)):
+        return Model(subwords, bias=0.0 if not rows else 10.0 if ones else -10.0)
+    model = fit(subwords, [r["text"] for r in rows], [r["label"] for r in rows])
+    model.bias += float(np.log(shares[1] / shares[0]) - np.log(ones / (len(rows) - ones)))
     return model
 
 

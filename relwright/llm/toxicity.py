@@ -17,8 +17,7 @@ THRESHOLD = 0.5
 
 def train_toxicity(docs: DataFrame, labels: DataFrame) -> Model:
     """Fit to ``labels`` (doc_id, toxic 0 or 1) of the documents that are not held out."""
-    rows = docs.select("doc_id", "text").filter(~is_held_out("doc_id")).join(labels.select("doc_id", F.col("toxic").alias("label")), "doc_id")
-    return train(rows, Subwords())
+    return train(docs, labels, "toxic", Subwords())
 
 
 def remove_toxic(docs: DataFrame, model: Model, threshold: float = THRESHOLD) -> DataFrame:
