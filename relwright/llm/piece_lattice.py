@@ -27,7 +27,7 @@ SPACE = "▁"
 WORD = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 NEVER = 1 << 30
 #: Words whose pieces a worker remembers between batches.
-REMEMBERED = 300_000
+REMEMBERED = 200_000
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -160,8 +160,8 @@ class Pieces:
         """Ids for each text; ``known`` holds the words encoded before."""
         cut = [None if t is None else WORD.findall(SPACE + t.replace(" ", SPACE)) if t else [] for t in texts]
         new = list({w for words in cut if words for w in words if w not in known})
-        for at in range(0, len(new), 100_000):
-            known.update(zip(new[at : at + 100_000], self.encode_words(new[at : at + 100_000]), strict=True))
+        for at in range(0, len(new), 40_000):
+            known.update(zip(new[at : at + 40_000], self.encode_words(new[at : at + 40_000]), strict=True))
         return [None if words is None else np.frombuffer(b"".join([known[w] for w in words]), np.int32) for words in cut]
 
     def spellings(self) -> list[bytes]:
@@ -191,7 +191,7 @@ def encoder(spark: SparkSession, path: str | None = None):
         rows, out, start, size = list(texts), [], 0, 0
         for i, t in enumerate(rows):  # a few MB of text at a time
             size += len(t or "")
-            if size > 1 << 22 or i == len(rows) - 1:
+            if size > 1 << 21 or i == len(rows) - 1:
                 if len(_known) > REMEMBERED:
                     _known.clear()
                 out += sent.value.encode(rows[start : i + 1], _known)
