@@ -203,6 +203,11 @@ def test_logs_run_on_over_batches(spark, tmp_path):
 def test_popular_tag_is_split(spark, tmp_path):
     rows = [(f"/in/{i:04}", f"name{i:04} #hot.txt", b"x" * 2000) for i in range(400)] + [("/in/z", "other #cold.txt", b"y")]
     objects = spark.createDataFrame(rows, "path string, name string, content binary")
-    stored, _ = TG.store_tagged_objects(objects, str(tmp_path / "store"))
+    merging = "spark.sql.adaptive.coalescePartitions.enabled"  # small partitions would end in one file
+    spark.conf.set(merging, "false")
+    try:
+        stored, _ = TG.store_tagged_objects(objects, str(tmp_path / "store"))
+    finally:
+        spark.conf.unset(merging)
     files = {r[0] for r in stored.filter("tag like '%hot%'").select(F.input_file_name()).distinct().collect()}
     assert stored.count() == 401 and len(files) > 1
