@@ -69,10 +69,19 @@ def parsed_records(raw: DataFrame) -> DataFrame:
         parsed(d["ArticleTitle"].isNotNull()).alias("has_article_title"),
         parsed(al.isNotNull()).alias("has_author_list"),
         parsed(al["_CompleteYN"].isNotNull()).alias("has_complete_yn"),
-        parsed(al["Author"]).alias("authors"),
+        parsed(F.transform(al["Author"], lambda a: a.dropFields("AffiliationInfo"))).alias("authors"),
     )
 
 
+#: What the four tables are made from.
+TABLE_COLUMNS = ("issn", "journal_title", "iso_abbr", "article_title", "volume", "issue", "pub_date", "authors")
+
+
+def table_records(raw: DataFrame) -> DataFrame:
+    """Parsed records with only the columns that the tables need, so no others are shuffled."""
+    return parsed_records(raw).select(*ARRIVAL_ORDER, "well_formed", "pmid", *TABLE_COLUMNS)
+
+
 def usable(records: DataFrame) -> DataFrame:
     return records.filter(F.col("well_formed") & F.col("pmid").isNotNull())
 
@@ -82,6 +91,11 @@ def kept_records(records: DataFrame) -> DataFrame:
     return keep_first(usable(records), ["pmid"], ARRIVAL_ORDER)
 
 
+def kept_columns(raw: DataFrame, *columns: str) -> DataFrame:
+    """The kept records with ``columns`` only, for jobs that read them once and so need no stored copy."""
+    return kept_records(parsed_records(raw).select(*ARRIVAL_ORDER, "well_formed", "pmid", *columns)).select("pmid", *columns)
+
+
 def kept_and_quarantined(records: DataFrame) -> DataFrame:
     """Kept records and quarantined records in one pass over the parsed records.
 
@@ -218,22 +232,26 @@ def extract_authors(occurrences: DataFrame) -> DataFrame:
     )
 
 
+def author_pairs(occurrences: DataFrame, authors: DataFrame) -> DataFrame:
+    """(pmid, pos, aid): each author of a record once, at the first position."""
+    pairs = occurrences.groupBy("pmid", "last_name", "fore_name").agg(F.min("pos").alias("pos"))
+    return pairs.join(authors.select("aid", "last_name", "fore_name"), ["last_name", "fore_name"]).select("pmid", "pos", "aid")
+
+
 def extract_authorships(kept: DataFrame, occurrences: DataFrame, authors: DataFrame) -> DataFrame:
     """Distinct (pmid, aid) pairs, one null-author row per kept record without authors.
 
     asid is dense in (pmid, first position of the author in the record).
     """
-    pairs = occurrences.groupBy("pmid", "last_name", "fore_name").agg(F.min("pos").alias("pos"))
-    named = pairs.join(authors.select("aid", "last_name", "fore_name"), ["last_name", "fore_name"])
     empty = kept.filter(F.coalesce(F.size("authors"), F.lit(0)) == 0).select(
         "pmid", F.lit(0).alias("pos"), F.lit(None).cast("bigint").alias("aid")
     )
-    rows = named.select("pmid", "pos", "aid").unionByName(empty)
+    rows = author_pairs(occurrences, authors).unionByName(empty)
     return dense_ids(rows, ["pmid", "pos"], "asid").select("asid", "aid", "pmid")
 
 
-def extract_articles(kept: DataFrame) -> DataFrame:
-    """One article per kept record, with journal key and normalised date."""
+def extract_articles(kept: DataFrame, *more) -> DataFrame:
+    """One article per kept record, with journal key, normalised date and any columns in ``more``."""
     year, month, day = normalize_pub_date(F.col("pub_date"))
     return kept.select(
         "pmid",
@@ -244,6 +262,7 @@ def extract_articles(kept: DataFrame) -> DataFrame:
         year.alias("year"),
         month.alias("month"),
         day.alias("day"),
+        *more,
     )
 
 
@@ -268,7 +287,7 @@ class Normalised:
     """The four normalised tables derived from one raw table, built lazily once each."""
 
     def __init__(self, raw: DataFrame):
-        self.records = parsed_records(raw)
+        self.records = table_records(raw)
         # Parsing is the costly step: parse and choose the kept records once, then
         # cut the lineage so every table derived below reads the checkpoint.
         self.staged = stage(kept_and_quarantined(self.records), "kept-records")
@@ -311,7 +330,7 @@ def load_publications(raw: DataFrame, out_dir: str) -> DataFrame:
     every table reads the staged, already-deduplicated records.
     """
     spark = raw.sparkSession
-    staged = replace_table(kept_and_quarantined(parsed_records(raw)), os.path.join(out_dir, "_staged"))
+    staged = replace_table(kept_and_quarantined(table_records(raw)), os.path.join(out_dir, "_staged"))
     replace_table(quarantine_from(staged), os.path.join(out_dir, "quarantine"))
     kept = kept_from(staged)
     occ = author_occurrences(kept)
@@ -322,6 +341,17 @@ def load_publications(raw: DataFrame, out_dir: str) -> DataFrame:
     return written_summary(spark, out_dir)
 
 
+def load_publication_files(raw: DataFrame, out_dir: str) -> DataFrame:
+    """Load the records of XML files (``sources.xml.scan_record_files``) into the tables under ``out_dir``.
+
+    Returns the articles with the file and position each came from. Of several records
+    with one pmid the first by file name and position is kept.
+    """
+    load_publications(raw, out_dir)
+    kept = kept_from(read_current(raw.sparkSession, os.path.join(out_dir, "_staged")))
+    return extract_articles(kept, "file_name", F.col("record_no").alias("position"))
+
+
 def written_summary(spark: SparkSession, out_dir: str) -> DataFrame:
     parts = [
         read_current(spark, os.path.join(out_dir, t)).agg(F.count(F.lit(1)).alias("rows"))
@@ -353,7 +383,7 @@ def run_validate_article_xml(spark: SparkSession, base: str) -> DataFrame:
 
 
 def run_extract_journals(spark: SparkSession, base: str) -> DataFrame:
-    return Normalised(raw_records(spark, base)).journals()
+    return extract_journals(kept_columns(raw_records(spark, base), "issn", "journal_title", "iso_abbr"))
 
 
 def run_extract_authors(spark: SparkSession, base: str) -> DataFrame:
@@ -361,11 +391,11 @@ def run_extract_authors(spark: SparkSession, base: str) -> DataFrame:
 
 
 def run_extract_articles(spark: SparkSession, base: str) -> DataFrame:
-    return Normalised(raw_records(spark, base)).articles()
+    return extract_articles(kept_columns(raw_records(spark, base), "issn", "article_title", "volume", "issue", "pub_date"))
 
 
 def run_normalize_pub_date(spark: SparkSession, base: str) -> DataFrame:
-    return normalize_dates(Normalised(raw_records(spark, base)).kept)
+    return normalize_dates(kept_columns(raw_records(spark, base), "pub_date"))
 
 
 def run_extract_authorships(spark: SparkSession, base: str) -> DataFrame:
@@ -385,7 +415,8 @@ def coauthor_components(authors: DataFrame, authorships: DataFrame) -> DataFrame
 
 def run_coauthor_components(spark: SparkSession, base: str) -> DataFrame:
     n = Normalised(raw_records(spark, base))
-    return coauthor_components(n.authors(), n.authorships())
+    authors = stage(n.authors(), "authors")
+    return coauthor_components(authors, author_pairs(n.occurrences, authors))
 
 
 def load_publications_incremental(raw: DataFrame, out_dir: str, files_per_step: int = 1) -> DataFrame:
@@ -410,14 +441,14 @@ def load_publications_incremental(raw: DataFrame, out_dir: str, files_per_step:
     pending = order.join(done, "file_name", "left_anti").orderBy("first_at", "file_name")
     names = [r.file_name for r in pending.select("file_name").collect()]
     last = done.agg(F.max("step")).first()[0] or 0
-    staged_schema = kept_and_quarantined(parsed_records(raw.limit(0))).schema
+    staged_schema = kept_and_quarantined(table_records(raw.limit(0))).schema
     log_schema = T.StructType([T.StructField("record_key", T.StringType())] + staged_schema.fields)
     log = ChangeLog(os.path.join(out_dir, "_records"), log_schema, ["record_key"])
     arrival = F.struct(*[F.col(c) for c in ARRIVAL_ORDER])
     for i in range(0, len(names), files_per_step):
         step = last + 1 + i // files_per_step
         files = names[i:i + files_per_step]
-        fresh = with_record_key(kept_and_quarantined(parsed_records(raw.filter(F.col("file_name").isin(files)))))
+        fresh = with_record_key(kept_and_quarantined(table_records(raw.filter(F.col("file_name").isin(files)))))
         current = log.current(spark, before=step).select(
             "record_key", F.struct(*[F.col(c) for c in ARRIVAL_ORDER]).alias("_held")
         )
@@ -478,7 +509,7 @@ def journal_title_variants(kept: DataFrame) -> DataFrame:
 
 
 def run_journal_title_variants(spark: SparkSession, base: str) -> DataFrame:
-    return journal_title_variants(Normalised(raw_records(spark, base)).kept)
+    return journal_title_variants(kept_columns(raw_records(spark, base), "issn", "journal_title"))
 
 
 def late_file_report(records: DataFrame) -> DataFrame:
@@ -488,14 +519,12 @@ def late_file_report(records: DataFrame) -> DataFrame:
     file that arrives late can change it. For every pmid whose kept record differs from
     the one that file order alone, (file_name, record_no), would choose, one row: the
     kept record's file and position, the file-order choice, and the kept record's
-    received_at. Both choices are partially aggregated per pmid, then joined on pmid.
+    received_at. One aggregate makes both choices, so the texts are parsed once.
     """
     ok = usable(records).select("pmid", *ARRIVAL_ORDER)
-    by_time = ok.groupBy("pmid").agg(F.min(F.struct(*[F.col(c) for c in ARRIVAL_ORDER])).alias("t"))
-    by_name = ok.groupBy("pmid").agg(F.min(F.struct("file_name", "record_no")).alias("n"))
+    choices = ok.groupBy("pmid").agg(F.min(F.struct(*ARRIVAL_ORDER)).alias("t"), F.min(F.struct("file_name", "record_no")).alias("n"))
     return (
-        by_time.join(by_name, "pmid")
-        .filter((F.col("t.file_name") != F.col("n.file_name")) | (F.col("t.record_no") != F.col("n.record_no")))
+        choices.filter((F.col("t.file_name") != F.col("n.file_name")) | (F.col("t.record_no") != F.col("n.record_no")))
         .select(
             "pmid",
             F.col("t.file_name").alias("kept_file"),

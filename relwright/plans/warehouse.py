@@ -18,7 +18,7 @@ from relwright.functions.dates import YEAR_CODE, grain_of, quarter_of, time_id
 from relwright.operators.relational import dense_ids
 from relwright.plans import publications as pubs
 from relwright.session import job_dir
-from relwright.sources.tables import replace_table
+from relwright.sources.tables import replace_table, stage
 
 CELL = ["issn", "year", "month"]
 
@@ -265,7 +265,7 @@ def run_quarterly_rollup(spark: SparkSession, base: str) -> DataFrame:
 
 
 def run_time_dimension(spark: SparkSession, base: str) -> DataFrame:
-    return time_dimension(_norm(spark, base).articles())
+    return time_dimension(pubs.normalize_dates(pubs.kept_columns(pubs.raw_records(spark, base), "pub_date")))
 
 
 def run_build_warehouse(spark: SparkSession, base: str) -> DataFrame:
@@ -313,4 +313,4 @@ def run_top_journals_from_xml(spark: SparkSession, base: str) -> DataFrame:
 
 
 def run_time_hierarchy(spark: SparkSession, base: str) -> DataFrame:
-    return time_hierarchy(time_dimension(_norm(spark, base).articles()))
+    return time_hierarchy(stage(run_time_dimension(spark, base), "time-dimension"))

@@ -11,6 +11,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from relwright.operators.relational import positions
+
 S = T.StringType()
 
 
@@ -25,6 +27,7 @@ def _fields(*names: str, dtype: T.DataType = S) -> list[T.StructField]:
 AUTHOR = T.StructType(
     [T.StructField("_ValidYN", S)]
     + _fields("LastName", "ForeName", "Initials", "Suffix", "CollectiveName", dtype=_arr(S))
+    + _fields("AffiliationInfo", dtype=_arr(T.StructType(_fields("Affiliation", dtype=_arr(S)))))
 )
 
 PUB_DATE = T.StructType(_fields("Year", "Month", "Day", "MedlineDate", "Season"))
@@ -132,6 +135,34 @@ def scan_xml_files(spark: SparkSession, paths: str | list[str], row_tag: str = "
     )
 
 
+#: An empty Article, or one from its start to the end of the text.
+ARTICLE_START = r"(?s)<Article(?:\s[^<>]*)?/>|<Article[\s>].*\z"
+
+
+def scan_record_files(spark: SparkSession, paths: str | list[str], folders: bool = False) -> DataFrame:
+    """The Article elements of XML files as raw records: (file_name, record_no, received_at, xml).
+
+    ``record_no`` numbers a file's Articles from 1 in document order; ``received_at`` is
+    null, as files carry no arrival time. Files are read up to each ``</Article>``, so one
+    large file is split over many tasks; that end tag must not stand in comments or CDATA.
+    With ``folders`` a file is what lies in a folder ``file_name=<name>``, as Spark writes it.
+    """
+    reader = spark.read.schema("value string, file_name string" if folders else "value string")
+    chunks = reader.option("lineSep", "</Article>").text(paths)
+    name = F.col("file_name") if folders else F.col("_metadata.file_name")
+    placed = chunks.select(
+        name.alias("file_name"), F.col("_metadata.file_path").alias("_path"), F.col("_metadata.file_block_start").alias("_block"),
+        F.monotonically_increasing_id().alias("_chunk"), "value",
+    )
+    found = placed.select(
+        "file_name", "_path", "_block", "_chunk", F.posexplode(F.regexp_extract_all("value", F.lit(ARTICLE_START), F.lit(0))).alias("_piece", "xml")
+    )
+    closed = F.col("xml").rlike(r"^<Article(\s[^<>]*)?/>$")
+    texts = found.withColumn("xml", F.when(closed, F.col("xml")).otherwise(F.concat("xml", F.lit("</Article>"))))
+    numbered = positions(texts, ["file_name"], ["_path", "_block", "_chunk", "_piece"], "record_no")
+    return numbered.select("file_name", F.col("record_no").cast("int"), F.lit(None).cast("timestamp").alias("received_at"), "xml")
+
+
 def whole_number(text: Column, dtype: str = "bigint") -> Column:
     """``text`` as a whole number when it is one (optional sign, digits only), else null."""
     return F.when(text.rlike(r"^[+-]?[0-9]+$"), text.try_cast(dtype))
@@ -149,3 +180,16 @@ def element_text(xml: Column, parsed: Column, path: str) -> Column:
     taken with an XPath string value, which drops tags and decodes entities.
     """
     return F.when(parsed.contains("<"), F.xpath_string(xml, F.lit(path))).otherwise(parsed)
+
+
+#: A private-use character that marks where an element starts.
+START = "\ue000"
+
+
+def element_texts(xml: Column, name: str, path: str) -> Column:
+    """The text of every ``name`` element under ``path``, in document order: markup removed, inner text kept."""
+    tag = rf"<{name}(\s[^<>]*)?"
+    marked = F.regexp_replace(xml, f"{tag}(?<!/)>", f"$0{START}")
+    marked = F.regexp_replace(marked, f"{tag}/>", f"<{name}>{START}</{name}>")
+    nodes = F.xpath(marked, F.lit(f"{path}/{name}//text()"))
+    return F.slice(F.split(F.array_join(nodes, ""), START), 2, 1 << 30)
