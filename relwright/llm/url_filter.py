@@ -67,7 +67,10 @@ def train(labelled: DataFrame, most: int = LABELLED, epochs: int = 12, seed: int
     At most ``most`` distinct rows are used, chosen by hash; rows with a null label are left out.
     """
     rows = labelled.select("host", "path", F.col("blocked").cast("int").alias("blocked")).dropna()
-    rows = rows.distinct().orderBy(F.xxhash64("host", "path", "blocked"), "host", "path").limit(most).collect()
+    rows, mark = rows.distinct(), F.xxhash64("host", "path", "blocked")
+    # Only the lowest hashes are sorted: about twice as many rows as are taken, however many there are.
+    highest = min((1 << 63) - 1, (2 * most << 64) // max(1, rows.count()) - (1 << 63))
+    rows = rows.filter(mark <= highest).orderBy(mark, "host", "path").limit(most).collect()
     weights, steps = np.zeros(BUCKETS + 1), np.full(BUCKETS + 1, 1e-6)
     examples = [(np.append(features(r.host, r.path), BUCKETS), r.blocked) for r in rows]
     rng = np.random.default_rng(seed)
