@@ -23,8 +23,9 @@ WORDS, SIMILARITY = 5, 0.8
 #: Share of the pairs at exactly the threshold that must meet; above it nearly all do.
 RECALL = 0.999
 HASHES = 128
-#: n-grams that a task verifies at once. Larger buckets are split, and their parts paired.
-TASK = 1 << 20
+#: n-grams and texts of a bucket that a task takes. Larger buckets are split, and their parts paired.
+#: Two parts of this many texts need 64 MB for the n-grams that each pair has in common.
+TASK, TEXTS = 1 << 20, 2048
 
 
 def choose_bands(similarity: float, recall: float, hashes: int = HASHES) -> tuple[int, int]:
@@ -63,15 +64,15 @@ def verify(members: pd.DataFrame, band: int, halves: tuple[int, int], similarity
     order = np.argsort(gram, kind="stable")
     owner, gram = owner[order], gram[order]
     common = np.zeros((len(members), len(members)), np.float32)
-    for start in range(0, int(gram[-1]) + 1 if len(gram) else 0, 2048):
+    distinct = int(gram[-1]) + 1 if len(gram) else 0
+    for start in range(0, distinct, 2048):
         a, b = np.searchsorted(gram, [start, start + 2048])
-        block = np.zeros((len(members), 2048), np.float32)
+        block = np.zeros((len(members), min(2048, distinct - start)), np.float32)
         block[owner[a:b], gram[a:b] - start] = 1
         common += block @ block.T
     bands, half = np.stack(members["bands"]), members["half"].to_numpy()
     copies, root = members["copies"].to_numpy(), np.arange(len(members))
     links = np.zeros(len(members), np.int64)
-    left, right = [], []
     for i in range(len(members) - 1):
         j = np.arange(i + 1, len(members))
         near = common[i, j] >= similarity * (sizes[i] + sizes[j] - common[i, j]) - 1e-6
@@ -80,21 +81,29 @@ def verify(members: pd.DataFrame, band: int, halves: tuple[int, int], similarity
             j = j[(bands[j] == bands[i]).argmax(axis=1) == band]
             links[i] += copies[j].sum()
             links[j] += copies[i]
-            left.append(np.full(len(j), i))
-            right.append(j)
-    if left:
-        left, right, before = np.concatenate(left), np.concatenate(right), None
-        while before is None or (before != root).any():
-            before = root.copy()
-            least = np.minimum(root[left], root[right])
-            np.minimum.at(root, left, least)
-            np.minimum.at(root, right, least)
+            joined = np.unique(root[np.append(j, i)])
+            if len(joined) > 1:
+                root[np.isin(root, joined)] = joined[0]
     for i in np.flatnonzero(links):
         yield i, links[i], root[i]
 
 
+def pair_parts(sets: DataFrame, facts: DataFrame, task: int, texts: int) -> DataFrame:
+    """The texts of each bucket (``band``, ``hash``), dealt to pairs of its parts (``low``, ``high``).
+
+    A part holds about ``task`` n-grams and ``texts`` texts at most. Any two texts of a bucket meet in a pair.
+    """
+    posted = sets.join(facts, "node").select("node", "copies", "bands", "grams", F.explode("buckets").alias("in")).select("*", "in.band", "in.hash")
+    parts = F.ceil(F.greatest(F.sum("n") / task, F.count(F.lit(1)) / texts)).cast("int")
+    weight = sets.select(F.explode("buckets").alias("in"), F.size("grams").alias("n")).groupBy("in.band", "in.hash").agg(parts.alias("parts"))
+    split = posted.join(weight.filter("parts > 1"), ["band", "hash"], "left").withColumn("parts", F.coalesce("parts", F.lit(1)))
+    split = split.withColumn("half", F.pmod(F.xxhash64("node", F.lit(2)), "parts").cast("int"))
+    return split.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))).select(
+        "node", "copies", "bands", "grams", "band", "hash", "half", F.least("half", "other").alias("low"), F.greatest("half", "other").alias("high"))
+
+
 def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", words: int = WORDS, similarity: float = SIMILARITY,
-                    recall: float = RECALL, task: int = TASK) -> DataFrame:
+                    recall: float = RECALL, task: int = TASK, texts_a_task: int = TEXTS) -> DataFrame:
     """(key, class_id, links) for every row of ``docs``.
 
     Two texts are linked if their sets of ``words``-word runs, in lower case, have a Jaccard
@@ -129,13 +138,7 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", wo
     texts = docs.select(digest.alias("node"), F.col(text).alias("text")).filter("node is not null").groupBy("node").agg(F.first("text").alias("text"))
     sets = stage(texts.join(members, "node").select("node", "buckets", grams_of("text").alias("grams")), "grams")
     facts = nodes.select("node", "copies", "bands")
-    posted = sets.join(facts, "node").select("node", "copies", "bands", "grams", F.explode("buckets").alias("in")).select("*", "in.band", "in.hash", "in.size")
-    weight = sets.select(F.explode("buckets").alias("in"), F.size("grams").alias("n")).groupBy("in.band", "in.hash").agg(F.sum("n").alias("n"))
-    large = weight.filter(F.col("n") > task).select("band", "hash", F.ceil(F.col("n") / task).cast("int").alias("parts"))
-    split = posted.join(large, ["band", "hash"], "left").withColumn("parts", F.coalesce("parts", F.lit(1)))
-    split = split.withColumn("half", F.pmod(F.xxhash64("node", F.lit(2)), "parts").cast("int"))
-    pairs = split.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))).select(
-        "node", "copies", "bands", "grams", "band", "hash", "half", F.least("half", "other").alias("low"), F.greatest("half", "other").alias("high"))
+    pairs = pair_parts(sets, facts, task, texts_a_task)
 
     def check(names: tuple, members: pd.DataFrame) -> pd.DataFrame:
         members = members.sort_values("node", ignore_index=True)

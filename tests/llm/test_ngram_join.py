@@ -71,6 +71,20 @@ def test_built_rows(spark, task):
     assert kept.count(0) == 1 and not set(kept) & set(range(1, 15)) and kept.count(200) == 1 and kept.count(None) == 1
 
 
+def test_many_short_texts_in_a_bucket(spark):
+    """One template: the texts hold few n-grams, but there are many of them."""
+    template = " ".join(f"w{i}" for i in range(24))
+    rows = [(i, f"{template} v{i}") for i in range(300)]
+    frame = spark.createDataFrame(rows, "doc_id long, text string")
+    assert set(_got(frame, texts_a_task=40)) == {(i, 0, 299) for i in range(300)}
+
+    n = 3 * N.TEXTS
+    sets = spark.range(n).selectExpr("cast(cast(id as string) as binary) node", "array(named_struct('band', 0, 'hash', 7L)) buckets", "array(1, 2) grams")
+    facts = sets.selectExpr("node", "1L copies", "array(7L) bands")
+    dealt = N.pair_parts(sets, facts, N.TASK, N.TEXTS).groupBy("band", "hash", "low", "high").count().collect()
+    assert len(dealt) == 6 and max(r["count"] for r in dealt) < 2.2 * N.TEXTS
+
+
 def test_empty(spark):
     assert _got(spark.createDataFrame([], "doc_id long, text string")) == []
 
