@@ -8,11 +8,12 @@ count as one text in all of this, and are put back at the end.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 from math import ceil, log1p
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from relwright.llm.words import ngram_hashes, powers, word_hashes
@@ -102,16 +103,16 @@ def pair_parts(sets: DataFrame, facts: DataFrame, task: int, texts: int) -> Data
         "node", "copies", "bands", "grams", "band", "hash", "half", F.least("half", "other").alias("low"), F.greatest("half", "other").alias("high"))
 
 
-def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", words: int = WORDS, similarity: float = SIMILARITY,
-                    recall: float = RECALL, task: int = TASK, texts_a_task: int = TEXTS) -> DataFrame:
-    """(key, class_id, links) for every row of ``docs``.
+def digest(text: str) -> Column:
+    return F.unhex(F.md5(F.col(text).cast("binary")))
 
-    Two texts are linked if their sets of ``words``-word runs, in lower case, have a Jaccard
-    similarity of at least ``similarity``. A class holds all texts that links connect, and
-    is named by the smallest key in it; ``links`` counts the other rows linked to a row,
-    equal texts among them. Texts of fewer words are one run; texts without words are
-    linked only to equal ones. Null texts stand alone: their class is their own key. Rows
-    with repeated or null keys are kept as they are.
+
+def text_classes(docs: DataFrame, key: str = "doc_id", text: str = "text", words: int = WORDS, similarity: float = SIMILARITY,
+                 recall: float = RECALL, task: int = TASK, texts_a_task: int = TEXTS) -> tuple[DataFrame, DataFrame]:
+    """(key, node) for every row, and (node, copies, first, others, component) for every text.
+
+    ``node`` is the text's digest, ``first`` its smallest key, ``others`` the rows of other
+    texts linked to it, and ``component`` is the same for all texts that links connect.
     """
     bands, rows = choose_bands(similarity, recall)
 
@@ -124,8 +125,7 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", wo
     def grams_of(texts: pd.Series) -> pd.Series:
         return texts.map(lambda t: (gram_set(t, words) >> np.uint64(32)).astype(np.uint32).view(np.int32))
 
-    digest = F.unhex(F.md5(F.col(text).cast("binary")))
-    signed = stage(docs.select(F.col(key).alias("key"), digest.alias("node"), signature(text).alias("bands")), "signatures")
+    signed = stage(docs.select(F.col(key).alias("key"), digest(text).alias("node"), signature(text).alias("bands")), "signatures")
     nodes = signed.filter("node is not null").groupBy("node").agg(
         F.count(F.lit(1)).alias("copies"), F.min("key").alias("first"), F.first("bands").alias("bands"))
     posted = nodes.select("node", F.posexplode("bands").alias("band", "hash"))
@@ -135,7 +135,7 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", wo
     ).filter("size > 1").groupBy("size", "a", "b").agg(F.min(F.struct("band", "hash")).alias("bucket")).select("bucket.*", "size")
     members = posted.join(buckets, ["band", "hash"]).groupBy("node").agg(F.collect_list(F.struct("band", "hash", "size")).alias("buckets"))
     # One row a text before the join, so that copies of a text never meet in one task.
-    texts = docs.select(digest.alias("node"), F.col(text).alias("text")).filter("node is not null").groupBy("node").agg(F.first("text").alias("text"))
+    texts = docs.select(digest(text).alias("node"), F.col(text).alias("text")).filter("node is not null").groupBy("node").agg(F.first("text").alias("text"))
     sets = stage(texts.join(members, "node").select("node", "buckets", grams_of("text").alias("grams")), "grams")
     facts = nodes.select("node", "copies", "bands")
     pairs = pair_parts(sets, facts, task, texts_a_task)
@@ -148,7 +148,21 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", wo
     links = stage(pairs.groupBy("band", "hash", "low", "high").applyInPandas(check, "node binary, links long, root binary"), "links")
     parts = connected_components(links.select("node").distinct(), links, "node", "root").select("node", "component")
     linked = links.groupBy("node").agg(F.sum("links").alias("others")).join(parts, "node")
-    classed = nodes.select("node", "copies", "first").join(linked, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    return signed, nodes.select("node", "copies", "first").join(linked, "node", "left").withColumn("component", F.coalesce("component", "node"))
+
+
+def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", words: int = WORDS, similarity: float = SIMILARITY,
+                    recall: float = RECALL, task: int = TASK, texts_a_task: int = TEXTS) -> DataFrame:
+    """(key, class_id, links) for every row of ``docs``.
+
+    Two texts are linked if their sets of ``words``-word runs, in lower case, have a Jaccard
+    similarity of at least ``similarity``. A class holds all texts that links connect, and
+    is named by the smallest key in it; ``links`` counts the other rows linked to a row,
+    equal texts among them. Texts of fewer words are one run; texts without words are
+    linked only to equal ones. Null texts stand alone: their class is their own key. Rows
+    with repeated or null keys are kept as they are.
+    """
+    signed, classed = text_classes(docs, key, text, words, similarity, recall, task, texts_a_task)
     named = classed.groupBy("component").agg(F.min("first").alias("class_id"))
     classed = classed.join(named, "component").select("node", "class_id", (F.col("copies") - 1 + F.coalesce("others", F.lit(0))).alias("links"))
     return signed.join(classed, "node", "left").select(
@@ -157,12 +171,21 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", wo
 
 
 def keep_first(docs: DataFrame, key: str = "doc_id") -> DataFrame:
-    """``docs`` with one document of each class of near duplicates: the one with the smallest key.
+    """``docs`` with one row of each class of near duplicates: the one with the smallest key, null keys last.
 
-    Repeated rows of a kept key are reduced to one; rows with a null key stay.
+    Where texts of a class share that key, the smallest text digest decides. Null texts
+    stay, but only once for a key that is not null.
     """
-    kept = near_duplicates(docs, key).filter(F.col(key) == F.col("class_id")).select(key).distinct()
-    return docs.join(kept, key, "leftsemi").dropDuplicates([key]).unionByName(docs.filter(F.col(key).isNull()))
+    _, classed = text_classes(docs, key)
+    best = F.min(F.struct(F.col("first").isNull(), F.col("first").alias(key), F.col("node").alias("kept_node")))
+    kept = classed.groupBy("component").agg(best.alias("best")).select(F.col("best")[key].alias(key), "best.kept_node")
+    rows, has_key = docs.withColumn("kept_node", digest("text")), F.col(key).isNotNull()
+    # By key and text, as many copies of one text would meet in a task otherwise.
+    named = rows.filter(has_key).join(kept, [key, "kept_node"], "leftsemi").dropDuplicates([key, "kept_node"])
+    nameless = rows.filter(~has_key).join(kept.filter(~has_key), "kept_node", "leftsemi").dropDuplicates(["kept_node"])
+    without = rows.filter("text is null")
+    parts = (named, nameless, without.filter(has_key).dropDuplicates([key]), without.filter(~has_key))
+    return reduce(DataFrame.unionByName, parts).select(*docs.columns)
 
 
 def run_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:

@@ -85,6 +85,14 @@ def test_many_short_texts_in_a_bucket(spark):
     assert len(dealt) == 6 and max(r["count"] for r in dealt) < 2.2 * N.TEXTS
 
 
+def test_repeated_and_null_keys(spark):
+    rows = [(1, "the first text of key one"), (1, "something else under the same key"), (1, "something else under the same key"),
+            (None, "no key but two copies"), (None, "no key but two copies"), (None, "the first text of key one"), (2, None), (2, None), (None, None)]
+    kept = N.keep_first(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(map(tuple, kept), key=str) == sorted(
+        [(1, rows[0][1]), (1, rows[1][1]), (None, rows[3][1]), (2, None), (None, None)], key=str)
+
+
 def test_empty(spark):
     assert _got(spark.createDataFrame([], "doc_id long, text string")) == []
 
