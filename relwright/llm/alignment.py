@@ -8,6 +8,7 @@ and remembers the result.
 
 from __future__ import annotations
 
+import gc
 import os
 from array import array
 from collections.abc import Iterator
@@ -69,6 +70,8 @@ class Aligner:
         self.sizes_a = np.zeros(max(spelt_a) + 1, np.int64)
         self.sizes_a[list(spelt_a)] = [len(t) for t in spelt_a.values()]
         self.sizes_b = np.array([len(t) for t in self.spelt_b])
+        self.long_a, self.long_b = self.sizes_a.tolist(), self.sizes_b.tolist()
+        self.names = [str(i) for i in range(max(len(self.long_a), len(self.long_b)))]
         self.marked_a = np.zeros(len(self.sizes_a), bool)
         self.marked_a[list(spelt_a)] = [t[:1] == b" " for t in spelt_a.values()]
         self.marked_b = np.array([t[:1] == b" " for t in self.spelt_b])
@@ -83,26 +86,30 @@ class Aligner:
 
     def window(self, ids_a: tuple[int, ...], ids_b: tuple[int, ...]) -> int:
         """Align one window, by stepping on in the sequence whose token ends first."""
-        i = j = 0
-        end_a, end_b = self.sizes_a[ids_a[0]], self.sizes_b[ids_b[0]]
-        done_a = done_b = 0
-        groups = []
+        pairs, link, groups = self.pairs, self.links.append, []
+        sizes_a, sizes_b = [self.long_a[i] for i in ids_a], [self.long_b[i] for i in ids_b]
+        names_a, names_b = [self.names[i] for i in ids_a], [self.names[i] for i in ids_b]
+        i = j = done_a = done_b = 0
+        ahead = sizes_a[0] - sizes_b[0]  # bytes by which the token of a ends after that of b
         while True:
-            pair = self.pairs.setdefault((ids_a[i], ids_b[j]), len(self.pairs))
-            if 2 * pair == len(self.ids):
-                self.ids.extend((ids_a[i], ids_b[j]))
-            self.links.append(pair)
-            shared, on_a, on_b = end_a == end_b, end_a <= end_b, end_b <= end_a
-            i, j = i + on_a, j + on_b
-            if shared:
-                groups.append(",".join(map(str, ids_a[done_a:i])) + "|" + ",".join(map(str, ids_b[done_b:j])))
-                done_a, done_b = i, j
+            key = ids_a[i], ids_b[j]
+            pair = pairs.get(key)
+            if pair is None:
+                pair = pairs[key] = len(pairs)
+                self.ids.extend(key)
+            link(pair)
+            if ahead < 0:
+                i += 1
+                ahead += sizes_a[i]
+            elif ahead:
+                j += 1
+                ahead -= sizes_b[j]
+            else:
+                i, j = i + 1, j + 1
+                groups.append(f"{','.join(names_a[done_a:i])}|{','.join(names_b[done_b:j])}")
                 if i == len(ids_a):
                     break
-            if on_a:
-                end_a += self.sizes_a[ids_a[i]]
-            if on_b:
-                end_b += self.sizes_b[ids_b[j]]
+                done_a, done_b, ahead = i, j, sizes_a[i] - sizes_b[j]
         self.texts.append(";".join(groups))
         self.groups.append(len(groups))
         self.first.append(len(self.links))
@@ -125,7 +132,7 @@ class Aligner:
         if rows:
             all_a, all_b = tuple(i for ids in tokens for i in ids), tuple(i for ids in pieces for i in ids)
             cuts_a, cuts_b = self.anchors(np.array(all_a), np.array(all_b))
-            windows = np.fromiter(self.windows(all_a, all_b, cuts_a, cuts_b), np.int64, len(cuts_a) - 1)
+            windows = np.array(self.windows(all_a, all_b, cuts_a.tolist(), cuts_b.tolist()))
             edges = np.searchsorted(cuts_a, np.concatenate([[0], np.cumsum(n_a[rows])]))
             row_of = np.repeat(rows, np.diff(edges))
             np.add.at(n_groups, row_of, np.array(self.groups)[windows])
@@ -151,11 +158,16 @@ class Aligner:
         shared = starts_b[marked_b[np.minimum(found, len(marked_b) - 1)]] == starts_a[marked_a]
         return np.append(marked_a[shared], len(a)), np.append(marked_b[found[shared]], len(b))
 
-    def windows(self, a: tuple, b: tuple, cuts_a: np.ndarray, cuts_b: np.ndarray) -> Iterator[int]:
-        cuts_a, cuts_b, known = cuts_a.tolist(), cuts_b.tolist(), self.known
-        for i, k, j, m in zip(cuts_a, cuts_a[1:], cuts_b, cuts_b[1:], strict=False):
-            at = known.get((a[i:k], b[j:m]))
-            yield self.window(a[i:k], b[j:m]) if at is None else at
+    def windows(self, a: tuple, b: tuple, cuts_a: list[int], cuts_b: list[int]) -> list[int]:
+        """The remembered window at each cut, aligned now if it is new."""
+        parts = [map(ids.__getitem__, map(slice, cuts, cuts[1:])) for ids, cuts in ((a, cuts_a), (b, cuts_b))]
+        keys = list(zip(*parts, strict=True))
+        found = list(map(self.known.get, keys))
+        for i, at in enumerate(found):
+            if at is None:
+                at = self.known.get(keys[i])
+                found[i] = self.window(*keys[i]) if at is None else at
+        return found
 
 
 def align(docs: DataFrame, path_a: str | None = None, path_b: str | None = None, text: str = "text") -> DataFrame:
@@ -172,12 +184,16 @@ def align(docs: DataFrame, path_a: str | None = None, path_b: str | None = None,
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         aligner = Aligner(*sent.value)
-        for batch in batches:
-            sizes = np.cumsum(pc.fill_null(pc.binary_length(batch["aligned"]), 0).to_numpy())
-            cuts = [0, *(np.flatnonzero(np.diff(sizes // SLICE)) + 1).tolist(), len(batch)] if len(batch) else []
-            for a, b in zip(cuts, cuts[1:], strict=False):
-                part = batch.slice(a, b - a)
-                yield pa.RecordBatch.from_arrays([aligner.align(part["aligned"].to_pylist()), part["row"]], ["aligned", "row"])
+        gc.disable()  # remembered windows hold no cycles, and searching them for some takes long
+        try:
+            for batch in batches:
+                sizes = np.cumsum(pc.fill_null(pc.binary_length(batch["aligned"]), 0).to_numpy())
+                cuts = [0, *(np.flatnonzero(np.diff(sizes // SLICE)) + 1).tolist(), len(batch)] if len(batch) else []
+                for a, b in zip(cuts, cuts[1:], strict=False):
+                    part = batch.slice(a, b - a)
+                    yield pa.RecordBatch.from_arrays([aligner.align(part["aligned"].to_pylist()), part["row"]], ["aligned", "row"])
+        finally:
+            gc.enable()
 
     schema = T.StructType([T.StructField("aligned", ALIGNED), rows.schema["row"]])
     return rows.mapInArrow(run, schema).select(*[F.col("row")[c].alias(c) for c in kept], "aligned")
