@@ -170,24 +170,6 @@ def distinct_authors_rollup(articles: DataFrame, authorships: DataFrame, author_
     )
 
 
-def approx_distinct_authors(articles: DataFrame, authorships: DataFrame, rsd: float = 0.01,
-                            author_cols=("aid",)) -> DataFrame:
-    """Approximate distinct authors per (issn, year) with HyperLogLog++ sketches."""
-    cols = list(author_cols)
-    arts = articles.select("pmid", F.col("journal").alias("issn"), "year")
-    cells = arts.select("issn", "year").distinct()
-    author = F.col(cols[0]) if len(cols) == 1 else F.struct(*cols)
-    approx = (
-        _known_authors(authorships, cols)
-        .join(arts, "pmid")
-        .groupBy("issn", "year")
-        .agg(F.approx_count_distinct(author, rsd).alias("n"))
-    )
-    return cells.join(approx, ["issn", "year"], "left").select(
-        "issn", "year", F.coalesce(F.col("n"), F.lit(0)).cast("double").alias("distinct_authors_approx")
-    )
-
-
 def articles_in_years(yearly: DataFrame, years=(1976, 1978)) -> DataFrame:
     return (
         yearly.filter(F.col("year").isin(list(years)))
@@ -278,11 +260,6 @@ def run_distinct_authors_rollup(spark: SparkSession, base: str) -> DataFrame:
     return distinct_authors_rollup(n.articles(), _names(n), NAME_COLS)
 
 
-def run_approx_distinct_authors(spark: SparkSession, base: str) -> DataFrame:
-    n = _norm(spark, base)
-    return approx_distinct_authors(n.articles(), _names(n), author_cols=NAME_COLS)
-
-
 def run_articles_in_years(spark: SparkSession, base: str) -> DataFrame:
     return articles_in_years(yearly_rollup(_fact(spark, base)))
 

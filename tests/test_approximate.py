@@ -6,6 +6,7 @@ import os
 import pytest
 
 from relwright.plans import store as S
+from relwright.plans import summaries
 from relwright.plans import warehouse as W
 
 
@@ -28,7 +29,7 @@ def test_approx_distinct_authors(spark, data_root, folder):
     base = os.path.join(data_root, folder)
     exact = {(r.issn, r.year): r.distinct_authors for r in W.run_distinct_authors_rollup(spark, base).collect()
              if r.month == 13}
-    approx = {(r.issn, r.year): r.distinct_authors_approx for r in W.run_approx_distinct_authors(spark, base).collect()}
+    approx = {(r.issn, r.year): r.distinct_authors_approx for r in summaries.run_approx_distinct_authors(spark, base).collect()}
     within(approx, exact)
 
 
