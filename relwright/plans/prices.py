@@ -16,11 +16,15 @@ from pyspark.sql import functions as F
 
 from relwright.operators.changes import highest_id, keyed_increment
 from relwright.operators.relational import dense_ids
+from relwright.operators.timeline import latest_earlier
+from relwright.plans.store import distinct_lines
 from relwright.session import fresh_dir, job_dir
 from relwright.sources.tables import append, replace_table, read_table
 
 AS_OF = dt.date(2027, 1, 1)
 MONEY = "decimal(10,2)"
+#: Sales of one track in such a span of time are compared in one task.
+SPAN_MICROS = 30 * 86_400_000_000
 
 
 def stand_in_deltas(lines: DataFrame) -> DataFrame:
@@ -127,8 +131,24 @@ def guarded_price_adjustment(requests, tracks, lines, out_dir: str, journal_dir:
     return judged, journal
 
 
+def price_since_last_sale(lines: DataFrame, invoices: DataFrame) -> DataFrame:
+    """Each distinct invoice line with ``previous_price``, at which its track was sold the time before.
+
+    A line is dated by its invoice; lines of one moment are not each other's previous
+    sale. Null for a first sale, a null track and a line without an invoice.
+    """
+    dates = invoices.select("invoice_id", F.unix_micros("invoice_date").alias("at"))
+    dated = distinct_lines(lines, ["track_id", "unit_price"]).join(dates, "invoice_id", "left").drop("invoice_id")
+    found = latest_earlier(dated, "track_id", "at", "invoice_line_id", "unit_price", "previous_price", SPAN_MICROS)
+    return found.select("invoice_line_id", "track_id", "unit_price", "previous_price")
+
+
 # Runners.
 
+def run_price_since_last_sale(spark, base):
+    return price_since_last_sale(read_table(spark, base, "invoice_lines"), read_table(spark, base, "invoices"))
+
+
 def run_keyed_price_increment(spark, base):
     tracks, lines = read_table(spark, base, "tracks"), read_table(spark, base, "invoice_lines")
     updated, unmatched = keyed_price_increment(tracks, stand_in_deltas(lines))
@@ -186,3 +206,13 @@ PRICE_CHANGE_JOURNAL_SQL = f"""
 SELECT ROW_NUMBER() OVER (ORDER BY track_id) AS change_id, track_id, amount, DATE '2027-01-01' AS change_date
 FROM ({GUARDED_PRICE_ADJUSTMENT_SQL}) WHERE accepted
 """
+
+PRICE_SINCE_LAST_SALE_SQL = """
+WITH lines AS (SELECT DISTINCT invoice_line_id, invoice_id, track_id, unit_price FROM invoice_lines),
+dated AS (SELECT l.*, i.invoice_date FROM lines l LEFT JOIN invoices i USING (invoice_id)),
+sales AS (
+  SELECT track_id, invoice_date, arg_max(unit_price, invoice_line_id) AS price
+  FROM dated WHERE track_id IS NOT NULL AND invoice_date IS NOT NULL GROUP BY ALL)
+SELECT d.invoice_line_id, d.track_id, d.unit_price, s.price AS previous_price
+FROM dated d ASOF LEFT JOIN sales s ON d.track_id = s.track_id AND d.invoice_date > s.invoice_date
+"""

@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 
 from relwright.functions.dates import month_text_unrecognised, normalize_pub_date
 from relwright.operators.relational import dense_ids, keep_first, with_placeholder
+from relwright.operators.timeline import latest_period
 from relwright.session import job_dir
 from relwright.sources.tables import read_current, read_table, replace_table, stage
 from relwright.sources.xml import element_text, first_text, parse_records, whole_number
@@ -508,6 +509,24 @@ def journal_title_variants(kept: DataFrame) -> DataFrame:
     )
 
 
+def date_number(year, month, day):
+    """A partial date as one whole number that sorts by year, month and day, 0 for unknown parts."""
+    return ((year * 13 + month) * 32 + day).cast("bigint")
+
+
+def journal_titles_over_time(articles: DataFrame, titles: DataFrame) -> DataFrame:
+    """(pmid, journal, title): the title each article's journal carried when the article appeared.
+
+    ``titles`` has (journal, since, until, title_id, title), with dates as in ``date_number``;
+    a title holds from ``since`` up to, but not on, ``until``. Of titles that hold together
+    the latest counts, then the greatest ``title_id``. Articles without a year or a journal
+    have none.
+    """
+    known = (F.col("year") > 0) & (F.col("journal") != PLACEHOLDER_ISSN)
+    dated = articles.select("pmid", "journal", F.when(known, date_number(F.col("year"), F.col("month"), F.col("day"))).alias("at"))
+    return latest_period(dated, titles, "journal", "at", "since", "until", ["title_id"], "title").select("pmid", "journal", "title")
+
+
 def run_journal_title_variants(spark: SparkSession, base: str) -> DataFrame:
     return journal_title_variants(kept_columns(raw_records(spark, base), "issn", "journal_title"))
 
