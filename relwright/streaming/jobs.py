@@ -20,6 +20,7 @@ from relwright.plans import warehouse as W
 from relwright.plans.store import line_amount
 from relwright.session import fresh_dir
 from relwright.sources.tables import read_table, stage
+from relwright.streaming import links
 from relwright.streaming.state import ChangeLog, file_stream, run_to_end
 
 RAW_SCHEMA = "file_name string, record_no int, received_at timestamp, xml string"
@@ -157,7 +158,7 @@ def stream_invoice_totals(spark: SparkSession, folder: str, state_dir: str, file
     return log.current(spark)
 
 
-# Link judgement: the accepted links (at most the cap per module) are the state.
+# Link judgement: each module's authors are keyed state, see ``links``.
 
 JUDGED_SCHEMA = T.StructType([
     T.StructField("link_seq", T.LongType()), T.StructField("amaid", T.LongType()),
@@ -170,21 +171,22 @@ LOG_SCHEMA = T.StructType([
     T.StructField("id", T.LongType()), T.StructField("time", T.TimestampType()),
     T.StructField("info", T.StringType()),
 ])
+#: The number of log rows written so far, one row per batch.
+LOGGED_SCHEMA = T.StructType([T.StructField("log", T.StringType()), T.StructField("rows", T.LongType())])
 
 
-def link_sink(state_dir: str, authors: DataFrame, modules: DataFrame):
+def link_sink(state_dir: str):
+    """foreachBatch sink for judged links: store them, and log the accepted ones under running ids."""
+
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        judged = ChangeLog(os.path.join(state_dir, "judged"), JUDGED_SCHEMA, ["link_seq"])
-        before = judged.current(spark, before=batch_id)
-        accepted = before.filter("accepted").select(*C.LINK_COLUMNS)
-        fresh = batch.select(*C.LINK_COLUMNS).join(before.select("link_seq"), "link_seq", "left_anti")
-        out = C.judge_links(fresh, authors, modules, existing=accepted)
-        out = stage(out, "judged-links")
-        judged.append(out, batch_id)
-        # Accepted links are at most the cap per module, so counting them is cheap.
-        log = ChangeLog(os.path.join(state_dir, "link_log"), LOG_SCHEMA, ["id"])
-        log.append(C.link_log(out, start_after=accepted.count()), batch_id)
+        judged = stage(batch, "judged-links")
+        ChangeLog(os.path.join(state_dir, "judged"), JUDGED_SCHEMA, ["link_seq"]).append(judged, batch_id)
+        logged = ChangeLog(os.path.join(state_dir, "logged"), LOGGED_SCHEMA, ["log"])
+        before = sum(r.rows for r in logged.current(spark, before=batch_id).collect())
+        ChangeLog(os.path.join(state_dir, "link_log"), LOG_SCHEMA, ["id"]).append(C.link_log(judged, start_after=before), batch_id)
+        now = judged.filter("accepted").agg(F.lit("link_log").alias("log"), (F.count(F.lit(1)) + before).alias("rows"))
+        logged.append(now, batch_id)
 
     return handle
 
@@ -193,8 +195,13 @@ def stream_link_inserts(spark: SparkSession, folder: str, state_dir: str, files_
                         file_glob: str = "author_modules.parquet", tables: str | None = None) -> DataFrame:
     tables = tables or folder
     authors, modules = read_table(spark, tables, "course_authors"), read_table(spark, tables, "modules")
-    stream = _source(spark, folder, file_glob, files_per_batch)
-    run_to_end(stream, link_sink(state_dir, authors, modules), os.path.join(state_dir, "_stream"))
+    judged = links.judged_links(_source(spark, folder, file_glob, files_per_batch), authors, modules, C.MODULE_CAP)
+    before = spark.conf.get(links.STORE_CLASS)
+    spark.conf.set(links.STORE_CLASS, links.ROCKS_DB)
+    try:
+        run_to_end(judged, link_sink(state_dir), os.path.join(state_dir, "_stream"))
+    finally:
+        spark.conf.set(links.STORE_CLASS, before)
     return ChangeLog(os.path.join(state_dir, "judged"), JUDGED_SCHEMA, ["link_seq"]).current(spark)
 
 
