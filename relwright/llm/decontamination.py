@@ -139,8 +139,8 @@ class ItemIndex:
 
 
 def split_answer(text: str):
-    """struct(question, answer): the last sentence is the answer; a single sentence is all question."""
-    parts = F.regexp_extract_all(F.col(text), F.lit(r"(?s)\s*(.+?(?:[.?!](?=\s)|\n|$))"), 1)
+    """struct(question, answer): the last sentence is the answer; a single sentence is all question. Blanks at the end do not count."""
+    parts = F.regexp_extract_all(F.regexp_replace(text, r"\s+\z", ""), F.lit(r"(?s)\s*(.+?(?:[.?!](?=\s)|\n|$))"), 1)
     first = F.array_join(F.slice(parts, 1, F.greatest(F.size(parts) - 1, F.lit(1))), " ")
     return F.struct(first.alias("question"), F.when(F.size(parts) > 1, F.element_at(parts, -1)).alias("answer"))
 

@@ -8,7 +8,6 @@ scoring, the windows of many texts run side by side, so a step is a few vector o
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -27,7 +26,6 @@ SCORED, LANES = 256, 1024
 #: Labelled texts taken for each language, give or take chance, chosen by hash, and the longest taken, in bytes.
 LABELLED, LONGEST = 150, 1 << 16
 UNKNOWN = "und"
-LETTER = re.compile(r"[^\W\d_]")
 
 
 def squash(x: np.ndarray) -> np.ndarray:
@@ -100,7 +98,7 @@ class Network:
 
         A null text or one without letters is ``und``, with score 0.
         """
-        rows = [np.frombuffer(t.encode("utf-8", "replace"), np.uint8) if t and LETTER.search(t) else np.empty(0, np.uint8) for t in texts]
+        rows = [np.frombuffer(t.encode("utf-8", "replace"), np.uint8) if t and any(map(str.isalpha, t)) else np.empty(0, np.uint8) for t in texts]
         total, chosen = np.zeros((len(rows), len(self.languages))), np.zeros((len(rows), len(self.languages)))
         owner = np.repeat(np.arange(len(rows)), [-(-len(r) // SCORED) for r in rows])
         windows = [r[a : a + SCORED] for r in rows for a in range(0, len(r), SCORED)]

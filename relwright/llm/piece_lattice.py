@@ -12,12 +12,16 @@ from __future__ import annotations
 
 import os
 import re
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from relwright.llm.words import mix
 from relwright.sources.tables import read_table
@@ -222,8 +226,35 @@ def decoded(docs: DataFrame, path: str | None = None, pieces: str = "pieces") ->
     return decoder(docs.sparkSession, path)(pieces)
 
 
+def encode_checked(docs: DataFrame, path: str | None = None, text: str = "text") -> DataFrame:
+    """``docs`` with ``pieces`` and ``round_trip`` in place of the text: its ids, and whether they spell it again.
+
+    Each text is encoded once, and a task hands on a few MB of text at a time. A null text
+    has null pieces and counts as spelt.
+    """
+    sent = docs.sparkSession.sparkContext.broadcast(Pieces.load(path or os.path.join(os.environ["TOKENIZER_DIR"], MODEL)))  # one row a piece
+    kept = [c for c in docs.columns if c not in (text, "pieces", "round_trip")]
+    rows = docs.select(F.col(text).alias("text"), F.struct(F.lit(0).alias("_"), *kept).alias("row"))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known: dict[str, bytes] = {}
+        spelt = sent.value.spellings()
+        for batch in batches:
+            sizes = np.cumsum(pc.fill_null(pc.binary_length(batch["text"]), 0).to_numpy())
+            cuts = [0, *(np.flatnonzero(np.diff(sizes >> 21)) + 1).tolist(), len(batch)] if len(batch) else []
+            for a, b in zip(cuts, cuts[1:], strict=False):
+                if len(known) > REMEMBERED:
+                    known.clear()
+                texts = batch["text"].slice(a, b - a).to_pylist()
+                ids = sent.value.encode(texts, known)
+                same = [t is None or b"".join(map(spelt.__getitem__, x.tolist()))[1:] == t.encode() for t, x in zip(texts, ids, strict=True)]
+                yield pa.RecordBatch.from_arrays([pa.array(ids, pa.list_(pa.int32())), pa.array(same), batch["row"].slice(a, b - a)], ["pieces", "round_trip", "row"])
+
+    schema = T.StructType([T.StructField("pieces", T.ArrayType(T.IntegerType())), T.StructField("round_trip", T.BooleanType()), rows.schema["row"]])
+    return rows.mapInArrow(run, schema).select(*[F.col("row")[c].alias(c) for c in kept], "pieces", "round_trip")
+
+
 def run_encode_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's piece ids, and whether decoding them gives the text again."""
-    coded = encode_texts(read_table(spark, folder, "documents").select("doc_id", F.col("text")))
-    digest = coded.select("doc_id", "pieces", F.xxhash64("text").alias("digest"))
-    return digest.select("doc_id", F.size("pieces").alias("n_pieces"), "pieces", (F.xxhash64(decoded(digest)) == F.col("digest")).alias("round_trip"))
+    coded = encode_checked(read_table(spark, folder, "documents").select("doc_id", "text"))
+    return coded.select("doc_id", F.size("pieces").alias("n_pieces"), "pieces", "round_trip")

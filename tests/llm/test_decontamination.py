@@ -63,3 +63,9 @@ def test_documents(spark, data_root):
     want = {(d.doc_id, i) for d in docs for text in [plain(d.text)] for i, item in items if item in text}
     got = {(r.doc_id, r.item_id) for r in D.run_find_leaks(spark, folder).filter(F.col("doc_id") < 4000).collect()}
     assert want and want <= got and len(got) <= 1.05 * len(want)
+
+
+def test_answers_before_blanks(spark):
+    texts = ["What is it? A tree.", "What is it? A tree.\n", "What is it? A tree. \n ", "One sentence\n", " ", None]
+    rows = spark.createDataFrame([(t,) for t in texts], "text string").select(D.split_answer("text").alias("p")).select("p.*").collect()
+    assert [tuple(r) for r in rows[:4]] == [("What is it?", "A tree.")] * 3 + [("One sentence", None)]

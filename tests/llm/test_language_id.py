@@ -35,7 +35,7 @@ def test_held_out_accuracy(spark, data_root):
 
 
 def test_odd_rows(spark):
-    rows = [(1, "der und die " * 40, "de", 0), (2, "the and of " * 40, "en", 0), (3, None, "de", 0), (3, "12 -- 5", None, 0), (None, "", None, 0), (5, "the of and " * 60_000, None, 0)]
+    rows = [(1, "der und die " * 40, "de", 0), (2, "the and of " * 40, "en", 0), (3, None, "de", 0), (3, "12 -- 5 ½ ² Ⅷ", None, 0), (None, "", None, 0), (5, "the of and " * 60_000, None, 0)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, language int")
     found = L.identify_languages(docs, L.train(docs))
     got = {(r.doc_id, (r.text or "")[:3]): r.language for r in found.collect()}

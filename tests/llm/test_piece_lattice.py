@@ -38,3 +38,6 @@ def test_rows(spark, path):
     coded = P.encode_texts(docs, path)
     assert sorted(map(str, (r[0] for r in coded.select(P.decoded(coded, path)).collect()))) == ["", "None", "two words", "two words"]
     assert P.encode_texts(docs.limit(0), path).count() == 0
+    checked = P.encode_checked(docs, path).collect()
+    assert sorted((r.doc_id, r.pieces is None, r.round_trip) for r in checked) == [(1, False, True), (1, True, True), (2, False, True), (2, False, True)]
+    assert P.encode_checked(docs.limit(0), path).count() == 0
