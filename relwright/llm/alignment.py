@@ -10,8 +10,8 @@ from __future__ import annotations
 
 import gc
 import os
-from array import array
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +25,7 @@ from relwright.sources.tables import read_table, stage
 
 MODEL = "piece_bpe_32k.model"
 #: Bytes of text aligned at once, and links that a worker remembers before it starts afresh.
-SLICE, REMEMBERED = 1 << 20, 1 << 20
+SLICE, REMEMBERED = 1 << 18, 1 << 20
 #: Linked pairs of ids that are sent to all tasks; more are joined by a shuffle.
 SENT = 1 << 21
 PAIR = T.StructType([T.StructField(c, T.IntegerType()) for c in ("a", "b", "links")])
@@ -70,8 +70,8 @@ class Aligner:
         self.sizes_a = np.zeros(max(spelt_a) + 1, np.int64)
         self.sizes_a[list(spelt_a)] = [len(t) for t in spelt_a.values()]
         self.sizes_b = np.array([len(t) for t in self.spelt_b])
-        self.long_a, self.long_b = self.sizes_a.tolist(), self.sizes_b.tolist()
-        self.names = [str(i) for i in range(max(len(self.long_a), len(self.long_b)))]
+        # Each id as text, followed by what can come after it in ``groups``.
+        self.named = {end: np.array([f"{i}{end}" for i in range(max(len(self.sizes_a), len(self.sizes_b)))], object) for end in ",|;"}
         self.marked_a = np.zeros(len(self.sizes_a), bool)
         self.marked_a[list(spelt_a)] = [t[:1] == b" " for t in spelt_a.values()]
         self.marked_b = np.array([t[:1] == b" " for t in self.spelt_b])
@@ -80,41 +80,31 @@ class Aligner:
     def forget(self) -> None:
         self.known: dict[tuple, int] = {}
         self.texts: list[str] = []
-        self.groups, self.first, self.links = array("q"), array("q", [0]), array("q")
-        self.pairs: dict[tuple[int, int], int] = {}
-        self.ids = array("i")
-
-    def window(self, ids_a: tuple[int, ...], ids_b: tuple[int, ...]) -> int:
-        """Align one window, by stepping on in the sequence whose token ends first."""
-        pairs, link, groups = self.pairs, self.links.append, []
-        sizes_a, sizes_b = [self.long_a[i] for i in ids_a], [self.long_b[i] for i in ids_b]
-        names_a, names_b = [self.names[i] for i in ids_a], [self.names[i] for i in ids_b]
-        i = j = done_a = done_b = 0
-        ahead = sizes_a[0] - sizes_b[0]  # bytes by which the token of a ends after that of b
-        while True:
-            key = ids_a[i], ids_b[j]
-            pair = pairs.get(key)
-            if pair is None:
-                pair = pairs[key] = len(pairs)
-                self.ids.extend(key)
-            link(pair)
-            if ahead < 0:
-                i += 1
-                ahead += sizes_a[i]
-            elif ahead:
-                j += 1
-                ahead -= sizes_b[j]
-            else:
-                i, j = i + 1, j + 1
-                groups.append(f"{','.join(names_a[done_a:i])}|{','.join(names_b[done_b:j])}")
-                if i == len(ids_a):
-                    break
-                done_a, done_b, ahead = i, j, sizes_a[i] - sizes_b[j]
-        self.texts.append(";".join(groups))
-        self.groups.append(len(groups))
-        self.first.append(len(self.links))
-        self.known[ids_a, ids_b] = len(self.texts) - 1
-        return len(self.texts) - 1
+        self.groups, self.first, self.links = np.empty(0, np.int64), np.zeros(1, np.int64), np.empty(0, np.int64)
+
+    def learn(self, keys: list[tuple[tuple[int, ...], tuple[int, ...]]]) -> None:
+        """Align new windows, laid end to end: between two neighbouring ends of tokens lies one link."""
+        self.known.update(zip(keys, range(len(self.texts), len(self.texts) + len(keys)), strict=True))
+        a, b = (np.array(list(chain.from_iterable(k[side] for k in keys))) for side in (0, 1))
+        ends_a, ends_b = np.cumsum(self.sizes_a[a]), np.cumsum(self.sizes_b[b])
+        windows = ends_a[np.cumsum([len(k[0]) for k in keys]) - 1]
+        cuts = np.union1d(ends_a, ends_b)
+        starts = np.concatenate([[0], cuts[:-1]])
+        links = a[np.searchsorted(ends_a, starts, "right")] * len(self.sizes_b) + b[np.searchsorted(ends_b, starts, "right")]
+        self.first = np.append(self.first, len(self.links) + np.searchsorted(cuts, windows) + 1)
+        self.links = np.append(self.links, links)
+        shared = np.intersect1d(ends_a, ends_b, assume_unique=True)
+        group_a, group_b = np.searchsorted(shared, ends_a), np.searchsorted(shared, ends_b)
+        self.groups = np.append(self.groups, np.diff(np.searchsorted(shared, windows), prepend=-1))
+        names = np.concatenate([
+            np.where(shared[group_a] == ends_a, self.named["|"][a], self.named[","][a]),
+            np.where(shared[group_b] == ends_b, self.named[";"][b], self.named[","][b])])
+        names = names[np.argsort(np.concatenate([2 * group_a, 2 * group_b + 1]), kind="stable")].tolist()
+        start = 0
+        for ids_a, ids_b in keys:
+            end = start + len(ids_a) + len(ids_b)
+            self.texts.append("".join(names[start:end]))
+            start = end
 
     def align(self, texts: list[str | None]) -> pa.StructArray:
         """ALIGNED for each text: all zero or empty for a text that is null or empty, or whose pieces do not spell it."""
@@ -129,24 +119,23 @@ class Aligner:
         n_a[rows], n_b[rows] = list(map(len, tokens)), list(map(len, pieces))
         groups, sizes = [""] * len(texts), np.zeros(len(texts), np.int64)
         found = links = np.empty(0, np.int64)
+        all_pairs = len(self.sizes_a) * len(self.sizes_b)
         if rows:
             all_a, all_b = tuple(i for ids in tokens for i in ids), tuple(i for ids in pieces for i in ids)
             cuts_a, cuts_b = self.anchors(np.array(all_a), np.array(all_b))
             windows = np.array(self.windows(all_a, all_b, cuts_a.tolist(), cuts_b.tolist()))
             edges = np.searchsorted(cuts_a, np.concatenate([[0], np.cumsum(n_a[rows])]))
             row_of = np.repeat(rows, np.diff(edges))
-            np.add.at(n_groups, row_of, np.array(self.groups)[windows])
-            first = np.array(self.first)
+            first = self.first
             counts = first[windows + 1] - first[windows]
-            np.add.at(n_links, row_of, counts)
+            n_groups, n_links = (np.bincount(row_of, x, len(texts)).astype(np.int64) for x in (self.groups[windows], counts))
             for row, a, b in zip(rows, edges.tolist(), edges[1:].tolist(), strict=False):
-                groups[row] = ";".join(map(self.texts.__getitem__, windows[a:b].tolist()))
+                groups[row] = "".join(map(self.texts.__getitem__, windows[a:b].tolist()))[:-1]
             at = np.repeat(first[windows] - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
-            found, links = np.unique(np.repeat(row_of, counts) * len(self.pairs) + np.array(self.links)[at], return_counts=True)
-            sizes = np.bincount(found // len(self.pairs), minlength=len(texts))
-            found %= len(self.pairs)
-        ids = np.array(self.ids).reshape(-1, 2)[found]
-        pair = pa.StructArray.from_arrays([pa.array(ids[:, 0]), pa.array(ids[:, 1]), pa.array(links, "int32")], PAIR.fieldNames())
+            found, links = np.unique(np.repeat(row_of, counts) * all_pairs + self.links[at], return_counts=True)
+            sizes = np.bincount(found // all_pairs, minlength=len(texts))
+            found %= all_pairs
+        pair = pa.StructArray.from_arrays([pa.array(x, "int32") for x in (found // len(self.sizes_b), found % len(self.sizes_b), links)], PAIR.fieldNames())
         pairs = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(sizes)]), "int32"), pair)
         return pa.StructArray.from_arrays([*map(pa.array, (n_a, n_b, n_groups, n_links)), pa.array(groups, "string"), pairs], ALIGNED.fieldNames())
 
@@ -163,10 +152,10 @@ class Aligner:
         parts = [map(ids.__getitem__, map(slice, cuts, cuts[1:])) for ids, cuts in ((a, cuts_a), (b, cuts_b))]
         keys = list(zip(*parts, strict=True))
         found = list(map(self.known.get, keys))
-        for i, at in enumerate(found):
-            if at is None:
-                at = self.known.get(keys[i])
-                found[i] = self.window(*keys[i]) if at is None else at
+        if new := [i for i, at in enumerate(found) if at is None]:
+            self.learn(list(dict.fromkeys(keys[i] for i in new)))
+            for i in new:
+                found[i] = self.known[keys[i]]
         return found
 
 
