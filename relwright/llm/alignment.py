@@ -121,8 +121,8 @@ class Aligner:
         found = links = np.empty(0, np.int64)
         all_pairs = len(self.sizes_a) * len(self.sizes_b)
         if rows:
-            all_a, all_b = tuple(i for ids in tokens for i in ids), tuple(i for ids in pieces for i in ids)
-            cuts_a, cuts_b = self.anchors(np.array(all_a), np.array(all_b))
+            all_a, all_b = tuple(chain.from_iterable(tokens)), tuple(chain.from_iterable(pieces))
+            cuts_a, cuts_b = self.anchors(np.fromiter(all_a, np.int64, len(all_a)), np.fromiter(all_b, np.int64, len(all_b)))
             windows = np.array(self.windows(all_a, all_b, cuts_a.tolist(), cuts_b.tolist()))
             edges = np.searchsorted(cuts_a, np.concatenate([[0], np.cumsum(n_a[rows])]))
             row_of = np.repeat(rows, np.diff(edges))
