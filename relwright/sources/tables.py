@@ -114,6 +114,20 @@ def define_table(spark: SparkSession, name: str, schema: T.StructType, location:
     return spark.table(name)
 
 
+def write_bucketed(df: DataFrame, path: str, key: str, buckets: int = 64) -> DataFrame:
+    """Write ``df`` as a new version of the table at ``path``, dealt into ``buckets`` by ``key`` and sorted in each.
+
+    Tables with equal buckets join on the key without a shuffle, as often as they are used.
+    The version gets a name of its own in the session's catalogue, which knows the buckets.
+    """
+    version = f"v{time.time_ns():020d}"
+    name = f"{os.path.basename(path)}_{version}"
+    # Each task writes one bucket, so a bucket is one file.
+    dealt = df.repartition(buckets, key)
+    dealt.write.bucketBy(buckets, key).sortBy(key).format("parquet").option("path", os.path.join(path, version)).saveAsTable(name)
+    return df.sparkSession.table(name)
+
+
 def stage(df: DataFrame, label: str) -> DataFrame:
     """Write ``df`` as Parquet in the shared checkpoint folder and read it back.
 
