@@ -13,15 +13,17 @@ from __future__ import annotations
 
 from bisect import bisect_left
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from relwright.llm.words import ALNUM, ngram_hashes, word_hashes
-from relwright.sources.tables import read_table
+from relwright.sources.tables import read_table, stage
 
 K1, B = 1.2, 0.75
 SCORE = 0.7
@@ -35,22 +37,40 @@ PASSAGES = 128
 LEAK = ("item_id", "score", "question_overlap", "answer_overlap")
 
 
+class Collection(NamedTuple):
+    """What scores depend on besides an item's own words, over all items with words."""
+
+    items: int
+    mean: float
+    longest: int
+    #: Sorted hashes of words, and the items that hold each.
+    terms: np.ndarray
+    holders: np.ndarray
+
+
 class ItemIndex:
-    """An inverted index over items (id, question, answer), small enough for one task."""
+    """An inverted index over items (id, question, answer), small enough for one task.
+
+    Where the items are part of a larger ``collection``, it must know all their words;
+    each item then scores as it would in one index over the whole collection.
+    """
 
-    def __init__(self, items: list[tuple]):
+    def __init__(self, items: list[tuple], collection: Collection | None = None):
         hashed = [(i, tuple(word_hashes(p, ALNUM) for p in parts)) for i, *parts in items]
         hashed = sorted((x for x in hashed if any(map(len, x[1]))), key=lambda x: sum(map(len, x[1])))
         self.ids, self.parts = [i for i, _ in hashed], [p for _, p in hashed]
         words = [np.concatenate(p) for p in self.parts] or [np.empty(0, np.uint64)]
         lengths = np.array([len(w) for w in words])
-        self.longest, self.size = max(1, int(lengths.max())), -(-len(self.ids) // BLOCKS) or 1
+        self.size = -(-len(self.ids) // BLOCKS) or 1
         pairs = np.stack([np.concatenate(words), np.repeat(np.arange(len(words)), lengths).astype(np.uint64)])
         pairs, times = np.unique(pairs, axis=1, return_counts=True)
         self.terms, start, df = np.unique(pairs[0], return_index=True, return_counts=True)
         item = pairs[1].astype(np.int64)
-        rare = np.repeat(np.log1p((len(words) - df + 0.5) / (df + 0.5)), df)
-        impact = rare * times * (K1 + 1) / (times + K1 * (1 - B + B * lengths[item] / max(1.0, lengths.mean())))
+        whole = collection or Collection(len(words), lengths.mean(), int(lengths.max()), self.terms, df)
+        self.longest = max(1, whole.longest)
+        holders = whole.holders[np.searchsorted(whole.terms, self.terms)]
+        rare = np.repeat(np.log1p((whole.items - holders + 0.5) / (holders + 0.5)), df)
+        impact = rare * times * (K1 + 1) / (times + K1 * (1 - B + B * lengths[item] / max(1.0, whole.mean)))
         impact /= np.bincount(item, impact, len(words))[item]
         self.postings = [item[a : a + n].tolist() for a, n in zip(start, df, strict=True)]
         self.impacts = [impact[a : a + n].tolist() for a, n in zip(start, df, strict=True)]
@@ -145,15 +165,37 @@ def split_answer(text: str):
     return F.struct(first.alias("question"), F.when(F.size(parts) > 1, F.element_at(parts, -1)).alias("answer"))
 
 
+@F.pandas_udf(T.ArrayType(T.LongType()))
+def item_words(questions: pd.Series, answers: pd.Series) -> pd.Series:
+    """Hashes of all words of each item, as signed numbers."""
+    both = zip(questions, answers, strict=True)
+    return pd.Series([np.concatenate([word_hashes(p, ALNUM) for p in parts]).view(np.int64) for parts in both], dtype=object)
+
+
 def indexes(items: DataFrame) -> Iterator[Broadcast]:
-    """Indexes that together hold all ``items`` (item_id, question, answer), at most INDEX_BYTES of text or one longer item each."""
+    """Indexes that together hold all ``items`` (item_id, question, answer), at most INDEX_BYTES of text or one longer item each.
+
+    Word frequencies and lengths are counted over all items first, so scores do not depend
+    on how the items are dealt. The driver holds the words of one index at a time.
+    """
     context = items.sparkSession.sparkContext
     length = F.coalesce(F.octet_length("question"), F.lit(0)) + F.coalesce(F.octet_length("answer"), F.lit(0))
     items = items.select("item_id", "question", "answer").filter(length > 0)
     passes = -(-(items.select(F.sum(length)).first()[0] or 0) // INDEX_BYTES)
+    if not passes:
+        return
+    items = items.withColumn("part", F.pmod(F.xxhash64("item_id", "question"), F.lit(passes)))
+    words = stage(items.select("part", item_words("question", "answer").alias("words")).filter(F.size("words") > 0), "benchmark-words")
+    count, mean, longest = words.agg(F.count("*"), F.avg(F.size("words")), F.max(F.size("words"))).first()
+    held = words.select("part", F.explode(F.array_distinct("words")).alias("term")).groupBy("part", "term").count()
+    held = stage(held.withColumn("holders", F.sum("count").over(Window.partitionBy("term"))), "benchmark-terms")
     for n in range(passes):
-        part = items.filter(F.pmod(F.xxhash64("item_id", "question"), F.lit(passes)) == n)
-        yield context.broadcast(ItemIndex([tuple(r) for r in part.orderBy("item_id", "question", "answer").collect()]))
+        terms = held.filter(F.col("part") == n).select("term", "holders").toPandas()
+        hashes, holders = terms["term"].to_numpy(np.int64).view(np.uint64), terms["holders"].to_numpy(np.int64)
+        order = np.argsort(hashes)
+        collection = Collection(count, mean or 0.0, longest or 0, hashes[order], holders[order])
+        part = items.filter(F.col("part") == n).select("item_id", "question", "answer").orderBy("item_id", "question", "answer")
+        yield context.broadcast(ItemIndex([tuple(r) for r in part.collect()], collection))
 
 
 def searcher(index: Broadcast, kind: str, threshold: float, least: float):

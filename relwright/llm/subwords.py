@@ -102,19 +102,18 @@ def is_held_out(key: str) -> Column:
     return F.coalesce(F.crc32(F.col(key).cast("string").cast("binary")) % 5 == 0, F.lit(False))
 
 
-def sample_evenly(rows: DataFrame, label: str, key: str, most: int, labels: int = 256) -> tuple[DataFrame, dict]:
+def sample_evenly(rows: DataFrame, label: str, key: str, most: int) -> tuple[DataFrame, dict]:
     """About ``most`` rows of each label, chosen by the hash of ``key``, and the rows each label has.
 
-    A row is chosen by itself, so nothing is sorted or shuffled. Null labels are left out,
-    and all but the ``labels`` most frequent ones.
+    A row is chosen by itself, so nothing is sorted or shuffled. Null labels are left out.
+    The labels pass through the driver, as a model has a part for each of them anyway.
     """
-    counts = rows.filter(F.col(label).isNotNull()).groupBy(label).count().orderBy(F.desc("count"), label).limit(labels)
+    counts = rows.filter(F.col(label).isNotNull()).groupBy(label).count()
     shares = {r[label]: r["count"] for r in counts.collect()}
+    kind = rows.schema[label].dataType.simpleString()
+    bounds = rows.sparkSession.createDataFrame([(x, most / n) for x, n in shares.items()], f"`{label}` {kind}, _share double")
     place = F.pmod(F.xxhash64(key, F.lit(7)), F.lit(1 << 30)) / (1 << 30)
-    chosen = F.lit(False)
-    for value, count in shares.items():
-        chosen = chosen | ((F.col(label) == value) & (place < most / count))
-    return rows.filter(chosen), shares
+    return rows.join(F.broadcast(bounds), label).filter(place < F.col("_share")).select(*rows.columns), shares
 
 
 def train(docs: DataFrame, labels: DataFrame, label: str, subwords: Subwords, most: int = LABELLED) -> Model:

@@ -55,6 +55,27 @@ def test_rows(spark, monkeypatch):
     assert D.find_leaks(docs, items.limit(0)).count() == D.find_leaks(docs.limit(0), items).count() == 0
 
 
+def test_scores_do_not_depend_on_the_split(spark, monkeypatch):
+    """Parts of items, some near the threshold, in texts: one index and many find the same with the same scores."""
+    rng = random.Random(6)
+    items = _items(rng, 300)
+    texts = []
+    for i, (_, question, answer) in enumerate(items):
+        words = question.split()
+        kept = [w for w in words if rng.random() < rng.choice([0.7, 0.85, 1])]
+        texts.append((i, " ".join(rng.choices(words, k=3) + kept) + " " + answer))
+    docs = spark.createDataFrame(texts, "doc_id long, text string")
+    table = spark.createDataFrame(items, "item_id long, question string, answer string")
+
+    def found():
+        return {(r.doc_id, r.item_id): (round(r.score, 9), r.question_overlap, r.answer_overlap) for r in D.find_leaks(docs, table).collect()}
+
+    whole = found()
+    monkeypatch.setattr(D, "INDEX_BYTES", sum(len(q) + len(a) for _, q, a in items) // 6 + 1)
+    assert len(list(D.indexes(table))) == 6
+    assert 100 < len(whole) < 300 and found() == whole
+
+
 def test_documents(spark, data_root):
     folder = os.path.join(data_root, "sf0.1")
     plain = lambda t: f" {' '.join(re.findall(r'[^\W_]+', (t or '').lower()))} "

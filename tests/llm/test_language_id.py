@@ -5,6 +5,7 @@ import os
 import numpy as np
 
 from relwright.llm import language_id as L
+from relwright.llm.subwords import sample_evenly
 
 
 def test_gradients():
@@ -43,3 +44,12 @@ def test_odd_rows(spark):
     assert all(got[k].lang == L.UNKNOWN and got[k].score == 0 for k in ((3, ""), (3, "12 "), (None, "")))
     assert L.identify_languages(docs.limit(0), L.train(docs.limit(0))).count() == 0
     assert {r.language.lang for r in L.identify_languages(docs, L.train(docs.limit(0))).collect()} == {L.UNKNOWN}
+
+
+def test_every_language_is_sampled(spark):
+    """300 languages, one of them in most rows, and rows without any."""
+    rows = spark.range(30_000).selectExpr("id doc_id", "CASE WHEN id % 7 = 0 THEN NULL WHEN id < 29000 THEN 'en' ELSE concat('x', id % 299) END lang")
+    picked, counts = sample_evenly(rows, "lang", "doc_id", 50)
+    got = {r.lang: r["count"] for r in picked.groupBy("lang").count().collect()}
+    assert len(counts) == 300 and set(got) == set(counts) and picked.columns == rows.columns
+    assert 20 < got["en"] < 100 and all(got[x] == n for x, n in counts.items() if x != "en")
