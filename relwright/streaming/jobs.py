@@ -19,7 +19,7 @@ from relwright.plans import tags as TG
 from relwright.plans import warehouse as W
 from relwright.plans.store import line_amount
 from relwright.session import fresh_dir
-from relwright.sources.tables import read_table, stage
+from relwright.sources.tables import list_folders, read_table, stage
 from relwright.streaming import links
 from relwright.streaming.state import ChangeLog, file_stream, run_to_end
 
@@ -27,7 +27,12 @@ RAW_SCHEMA = "file_name string, record_no int, received_at timestamp, xml string
 
 
 def _source(spark: SparkSession, folder: str, file_glob: str, files_per_batch: int | None) -> DataFrame:
-    """A file stream over ``folder``, with the schema of the files already there."""
+    """A file stream over ``folder``, with the schema of the files already there.
+
+    A table that is a folder of that name, as Spark writes tables, is streamed from its own files.
+    """
+    if file_glob in dict(list_folders(spark, folder)):
+        folder, file_glob = os.path.join(folder, file_glob), "*"
     schema = spark.read.option("pathGlobFilter", file_glob).parquet(folder).schema
     return file_stream(spark, folder, file_glob, schema, files_per_batch)
 

@@ -110,3 +110,20 @@ def test_change_log_with_snapshots(spark, tmp_path):
         log.append(spark.createDataFrame(list(batch.values()), schema), b)
         assert {r.k: r.v for r in log.current(spark).collect()} == truth
         assert {r.k: r.v for r in log.current(spark, before=b).collect()} == history[b]
+
+
+@pytest.fixture()
+def small(data_root):
+    return os.path.join(data_root, "sf0.001")
+
+
+def _as_folder(spark, base, table, folder):
+    """``table`` as a folder of several files, as Spark writes tables."""
+    name = f"{table}.parquet"
+    spark.read.parquet(os.path.join(base, name)).repartition(3).write.parquet(os.path.join(folder, name))
+
+
+def test_stream_articles_of_a_table_in_several_files(spark, small, tmp_path):
+    _as_folder(spark, small, "article_xml", str(tmp_path / "in"))
+    got = J.stream_article_records(spark, str(tmp_path / "in"), str(tmp_path / "state"))
+    assert rows(got) == rows(P.run_extract_articles(spark, small))
