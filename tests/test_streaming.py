@@ -127,3 +127,9 @@ def test_stream_articles_of_a_table_in_several_files(spark, small, tmp_path):
     _as_folder(spark, small, "article_xml", str(tmp_path / "in"))
     got = J.stream_article_records(spark, str(tmp_path / "in"), str(tmp_path / "state"))
     assert rows(got) == rows(P.run_extract_articles(spark, small))
+
+
+def test_stream_totals_of_a_table_in_several_files(spark, small, tmp_path):
+    _as_folder(spark, small, "invoice_lines", str(tmp_path / "in"))
+    got = J.stream_invoice_totals(spark, str(tmp_path / "in"), str(tmp_path / "state"))
+    assert rows(got) == rows(S.run_invoice_totals(spark, small))
