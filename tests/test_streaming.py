@@ -139,3 +139,9 @@ def test_stream_links_of_a_table_in_several_files(spark, small, tmp_path):
     _as_folder(spark, small, "author_modules", str(tmp_path / "in"))
     got = J.stream_link_inserts(spark, str(tmp_path / "in"), str(tmp_path / "state"), tables=small)
     assert rows(got) == rows(C.run_apply_link_inserts(spark, small))
+
+
+def test_stream_fact_of_a_table_in_several_files(spark, small, tmp_path):
+    _as_folder(spark, small, "article_xml", str(tmp_path / "in"))
+    got = J.stream_monthly_fact(spark, str(tmp_path / "in"), str(tmp_path / "state"))
+    assert rows(got) == rows(W.run_monthly_journal_fact(spark, small))
