@@ -145,3 +145,10 @@ def test_stream_fact_of_a_table_in_several_files(spark, small, tmp_path):
     _as_folder(spark, small, "article_xml", str(tmp_path / "in"))
     got = J.stream_monthly_fact(spark, str(tmp_path / "in"), str(tmp_path / "state"))
     assert rows(got) == rows(W.run_monthly_journal_fact(spark, small))
+
+
+def test_stream_tags_of_a_table_in_several_files(spark, small, tmp_path):
+    _as_folder(spark, small, "tagged_objects", str(tmp_path / "in"))
+    got = J.stream_tagged_objects(spark, str(tmp_path / "in"), str(tmp_path / "state"))
+    objs = spark.read.parquet(os.path.join(small, "tagged_objects.parquet"))
+    assert rows(got) == rows(TG.tag_index(objs, order=["modified_at", "path"]))
