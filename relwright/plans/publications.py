@@ -420,10 +420,32 @@ def run_coauthor_components(spark: SparkSession, base: str) -> DataFrame:
     return coauthor_components(authors, author_pairs(n.occurrences, authors))
 
 
-def load_publications_incremental(raw: DataFrame, out_dir: str, files_per_step: int = 1) -> DataFrame:
+#: The least number of records that a step of the incremental load takes, and the most steps in which it loads what is pending.
+STEP_RECORDS, MOST_STEPS = 20_000, 16
+
+
+def _steps(files: list, files_per_step: int | None) -> list[list[str]]:
+    """The names of ``files``, rows with file_name and records, cut in order into steps of whole files."""
+    if files_per_step:
+        return [[f.file_name for f in files[i:i + files_per_step]] for i in range(0, len(files), files_per_step)]
+    enough = max(STEP_RECORDS, sum(f.records for f in files) / MOST_STEPS)
+    steps, held = [], enough
+    for f in files:
+        if held >= enough:
+            steps.append([])
+            held = 0
+        steps[-1].append(f.file_name)
+        held += f.records
+    return steps
+
+
+def load_publications_incremental(raw: DataFrame, out_dir: str, files_per_step: int | None = None) -> DataFrame:
     """Load the raw table file by file, in order of each file's earliest received_at
     (ties by file_name), resuming after a stop.
 
+    Small files share a step, as every step scans the table and looks up what is stored;
+    ``files_per_step`` sets a fixed number of files instead.
+
     State lives under ``out_dir``: a change log of kept and quarantined records (one
     folder per step, holding only the records that step added or replaced with an
     earlier arrival) and ``_done``, the finished files with their step. A step writes
@@ -438,21 +460,18 @@ def load_publications_incremental(raw: DataFrame, out_dir: str, files_per_step:
     spark = raw.sparkSession
     done_path = os.path.join(out_dir, "_done")
     done = read_or_empty(spark, done_path, _done_schema())
-    order = raw.groupBy("file_name").agg(F.min("received_at").alias("first_at"))
+    order = raw.groupBy("file_name").agg(F.min("received_at").alias("first_at"), F.count("*").alias("records"))
     pending = order.join(done, "file_name", "left_anti").orderBy("first_at", "file_name")
-    names = [r.file_name for r in pending.select("file_name").collect()]
+    steps = _steps(pending.select("file_name", "records").collect(), files_per_step)
     last = done.agg(F.max("step")).first()[0] or 0
     staged_schema = kept_and_quarantined(table_records(raw.limit(0))).schema
     log_schema = T.StructType([T.StructField("record_key", T.StringType())] + staged_schema.fields)
     log = ChangeLog(os.path.join(out_dir, "_records"), log_schema, ["record_key"])
     arrival = F.struct(*[F.col(c) for c in ARRIVAL_ORDER])
-    for i in range(0, len(names), files_per_step):
-        step = last + 1 + i // files_per_step
-        files = names[i:i + files_per_step]
+    for step, files in enumerate(steps, last + 1):
         fresh = with_record_key(kept_and_quarantined(table_records(raw.filter(F.col("file_name").isin(files)))))
-        current = log.current(spark, before=step).select(
-            "record_key", F.struct(*[F.col(c) for c in ARRIVAL_ORDER]).alias("_held")
-        )
+        # A stored record is only ever replaced by an earlier one.
+        current = log.rows(spark, before=step).groupBy("record_key").agg(F.min(arrival).alias("_held"))
         better = (
             fresh.join(current, "record_key", "left")
             .filter(F.col("_held").isNull() | (arrival < F.col("_held")))
@@ -460,7 +479,7 @@ def load_publications_incremental(raw: DataFrame, out_dir: str, files_per_step:
         )
         log.append(better, step)
         spark.createDataFrame([(f, step) for f in files], _done_schema()).write.mode("append").parquet(done_path)
-    staged = log.current(spark).drop("record_key")
+    staged = stage(log.current(spark).drop("record_key"), "kept-records")
     replace_table(quarantine_from(staged), os.path.join(out_dir, "quarantine"))
     kept = kept_from(staged)
     occ = author_occurrences(kept)
