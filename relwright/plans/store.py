@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from relwright.functions.dates import months_between_calendar, utc_date
-from relwright.operators.relational import join_lookup
+from relwright.operators.relational import deal, join_lookup
 from relwright.operators.stats import approx_trimmed_mean, round_ratio_half_up, trimmed_mean_cents
 from relwright.session import job_dir
 from relwright.sources.tables import add_column_if_missing, replace_table, read_table
@@ -30,12 +30,12 @@ def line_amount(lines: DataFrame) -> DataFrame:
 def distinct_lines(lines: DataFrame, columns: list[str]) -> DataFrame:
     """One row per invoice_line_id (copies share it and its invoice_id).
 
-    The dedupe pre-aggregates in each task, so many copies of one line cost one row
-    per task, and it shuffles on (invoice_id, invoice_line_id), so an invoice with a
-    large share of the lines is still spread over many tasks.
+    Lines are dealt by (invoice_id, invoice_line_id) before they are grouped, so a task
+    holds a bounded number of them, and an invoice with a large share of the lines is
+    still spread over many tasks.
     """
     cols = ["invoice_id", "invoice_line_id", *[c for c in columns if c not in ("invoice_id", "invoice_line_id")]]
-    return lines.select(*cols).groupBy("invoice_id", "invoice_line_id").agg(
+    return deal(lines.select(*cols), lines.count(), "invoice_id", "invoice_line_id").groupBy("invoice_id", "invoice_line_id").agg(
         *[F.first(c).alias(c) for c in cols[2:]]
     )
 
