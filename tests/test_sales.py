@@ -19,3 +19,7 @@ def _dealt_before_grouping(df) -> bool:
 def test_invoice_lines_are_dealt_before_they_are_grouped(spark, data_root):
     (lines,) = read_tables(spark, f"{data_root}/sf0.001", "invoice_lines")
     assert _dealt_before_grouping(S.invoice_totals(lines))
+
+
+def test_mean_totals_deal_lines_before_they_are_grouped(spark, data_root):
+    assert _dealt_before_grouping(S.run_mean_total_by_quantity(spark, f"{data_root}/sf0.001"))
