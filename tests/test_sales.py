@@ -1,6 +1,7 @@
 """The store's sales: tasks hold a bounded part of the lines, and recommendations equal a plain-Python version."""
 
 
+from relwright.plans import sales as SA
 from relwright.plans import store as S
 from relwright.sources.tables import read_tables
 
@@ -23,3 +24,9 @@ def test_invoice_lines_are_dealt_before_they_are_grouped(spark, data_root):
 
 def test_mean_totals_deal_lines_before_they_are_grouped(spark, data_root):
     assert _dealt_before_grouping(S.run_mean_total_by_quantity(spark, f"{data_root}/sf0.001"))
+
+
+def test_sales_are_not_multiplied_by_period_before_they_are_summed(spark, data_root):
+    plan = plan_of(SA.sales_fact(*read_tables(spark, f"{data_root}/sf0.001", "invoice_lines", "invoices", "tracks", "albums", "artists")))
+    above, below = plan.split("Generate", 1)
+    assert "sum(" in below and "Expand" not in plan
