@@ -30,3 +30,8 @@ def test_sales_are_not_multiplied_by_period_before_they_are_summed(spark, data_r
     plan = plan_of(SA.sales_fact(*read_tables(spark, f"{data_root}/sf0.001", "invoice_lines", "invoices", "tracks", "albums", "artists")))
     above, below = plan.split("Generate", 1)
     assert "sum(" in below and "Expand" not in plan
+
+
+def test_invoices_are_dealt_before_tracks_are_paired(spark, data_root):
+    bought = SA.bought_tracks(*read_tables(spark, f"{data_root}/sf0.001", "invoice_lines", "tracks"))
+    assert "REPARTITION_BY_NUM" in plan_of(SA.track_pairs(bought))
