@@ -1,6 +1,8 @@
 """The store's sales: tasks hold a bounded part of the lines, and recommendations equal a plain-Python version."""
 
 
+import random
+
 from relwright.plans import sales as SA
 from relwright.plans import store as S
 from relwright.sources.tables import read_tables
@@ -35,3 +37,30 @@ def test_sales_are_not_multiplied_by_period_before_they_are_summed(spark, data_r
 def test_invoices_are_dealt_before_tracks_are_paired(spark, data_root):
     bought = SA.bought_tracks(*read_tables(spark, f"{data_root}/sf0.001", "invoice_lines", "tracks"))
     assert "REPARTITION_BY_NUM" in plan_of(SA.track_pairs(bought))
+
+
+def test_recommendations_equal_all_pairs(spark, monkeypatch):
+    """One track is tied to all others, and some customers own most of what it is tied to."""
+    monkeypatch.setattr(SA, "CROWD", 3)
+    rng = random.Random(5)
+    invoices = {i: {0, *rng.sample(range(1, 60), rng.choice([1, 2, 5, 20]))} for i in range(300)}
+    owner = {i: i % 40 if i % 3 else i % 2 for i in invoices}
+    n, common = {}, {}
+    for tracks in invoices.values():
+        for a in tracks:
+            n[a] = n.get(a, 0) + 1
+            for b in tracks - {a}:
+                common[a, b] = common.get((a, b), 0) + 1
+    want = set()
+    for c in set(owner.values()):
+        owned = set().union(*(t for i, t in invoices.items() if owner[i] == c))
+        score = {}
+        for (a, b), k in common.items():
+            if k >= 5 and a in owned and b not in owned:
+                score[b] = max(score.get(b, 0), k * 10**30 // (n[a] * n[b]))
+        best = sorted(score, key=lambda b: (-score[b], b))[:10]
+        want |= {(c, rank, b) for rank, b in enumerate(best, 1)}
+    bought = spark.createDataFrame([(i, t) for i, tracks in invoices.items() for t in tracks], "invoice_id long, track_id long")
+    sold = spark.createDataFrame(list(owner.items()), "invoice_id long, customer_id long")
+    got = SA.recommend_tracks(sold.select("customer_id").distinct(), sold, bought)
+    assert {(r.customer_id, r.rank, r.track_id) for r in got.collect()} == want and want
