@@ -1,6 +1,5 @@
 """The store's sales: tasks hold a bounded part of the lines, and recommendations equal a plain-Python version."""
 
-
 import random
 
 from relwright.plans import sales as SA
@@ -8,7 +7,6 @@ from relwright.plans import store as S
 from relwright.sources.tables import read_tables
 
 
-
 def plan_of(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
