@@ -49,3 +49,9 @@ def test_laboratories(spark):
     for r in found:
         names[r.person].add((r.last_name, r.fore_name))
     assert all(len({last for last, _ in n}) == 1 and len({f for _, f in n if len(f) > 1}) <= 1 for n in names.values())
+
+
+def test_scores_are_summed_where_names_meet(spark):
+    """A score per pair of names is never shuffled: there are far more pairs than names."""
+    plan = resolve_author_names(spark.createDataFrame([(1, "Lee", "Ann", 0)], KIND), ["article"])._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan[plan.index("[sum(weight"):plan.index("partial_sum(weight")]
